@@ -108,14 +108,20 @@ def terms(col: Column) -> Column:
 def with_term_counts(df: DataFrame, text: Column, out_col: str = "term_counts") -> DataFrame:
     """Add ``out_col``: array of struct(term, count), each distinct term of the text once.
 
-    Counting happens inside the row (sort, then run lengths), so no shuffle is needed. The
-    sorted terms and run starts are materialized as columns first so the lambdas only read
-    them instead of re-running the tokenizer per element.
+    Counting happens inside the row (sort, then run lengths), so no shuffle is needed. Tokens,
+    sorted terms and run starts are materialized as columns first, so the tokenizer runs once
+    per row and the lambdas only read arrays. Explode the result with ``explode_outer``: a
+    plain explode makes the optimizer infer a size filter that would inline the whole
+    expression again.
     """
-    s, starts = "__sorted_terms", "__run_starts"
-    df = df.withColumn(s, F.array_sort(terms(text)))
-    n = F.size(F.col(s))
-    idx = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
+    tok, s, starts = "__tokens", "__sorted_terms", "__run_starts"
+    df = df.withColumn(tok, tokens(text))
+    t = F.col(tok)
+    n = F.greatest(F.size(t) - 1, F.lit(0))
+    bigrams = F.zip_with(F.slice(t, 1, n), F.slice(t, 2, n), lambda a, b: F.concat(a, F.lit(" "), b))
+    df = df.withColumn(s, F.sort_array(F.concat(t, bigrams)))
+    size = F.size(F.col(s))
+    idx = F.when(size > 0, F.sequence(F.lit(0), size - 1)).otherwise(F.array().cast("array<int>"))
     df = df.withColumn(
         starts, F.filter(idx, lambda i: (i == 0) | (F.get(F.col(s), i) != F.get(F.col(s), i - 1)))
     )
@@ -123,7 +129,7 @@ def with_term_counts(df: DataFrame, text: Column, out_col: str = "term_counts")
         F.col(starts),
         lambda st, j: F.struct(
             F.get(F.col(s), st).alias("term"),
-            (F.coalesce(F.get(F.col(starts), j + 1), n) - st).cast("long").alias("count"),
+            (F.coalesce(F.get(F.col(starts), j + 1), size) - st).cast("long").alias("count"),
         ),
     )
-    return df.withColumn(out_col, counts).drop(s, starts)
+    return df.withColumn(out_col, counts).drop(tok, s, starts)

@@ -59,3 +59,31 @@ def materialize(df: DataFrame, spark: SparkSession, name: str) -> DataFrame:
     path = new_run_dir(spark, name)
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per SparkContext).
+
+    Python tasks that call into ``ticketry`` (the optimizer's gradient pass) need the package
+    on every executor, as ``--py-files`` would provide. The zip goes to the shared work folder
+    when that is a local path, else to the driver's working directory.
+    """
+    import zipfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_ticketry_shipped", False):
+        return
+    pkg = os.path.dirname(os.path.abspath(__file__))
+    base = work_dir(spark)
+    local = base[len("file:"):] if base.startswith("file:") else base
+    folder = local if "://" not in local else os.getcwd()
+    os.makedirs(folder, exist_ok=True)
+    path = os.path.join(folder, f"ticketry-{uuid.uuid4().hex[:12]}.zip")
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg)))
+    sc.addPyFile(path)
+    sc._ticketry_shipped = True
