@@ -40,3 +40,33 @@ def pairs_tagged(resolved: DataFrame, tag: str) -> DataFrame:
     return resolved.where(
         (F.col("pair_tag") == tag) & F.col("category").isNotNull() & F.col("subcategory").isNotNull()
     ).select("category", "subcategory")
+
+
+# Reference SQL (DuckDB, over ``label_decisions``): normalized decisions and resolved tags.
+_WS = r"[\t\n\x{0b}\f\r \x{1c}-\x{1f}\x{85}\pZ]"
+
+LOAD_LABEL_DECISIONS_SQL = f"""
+SELECT line_no, category, subcategory, CAST(count AS BIGINT) AS count,
+       nullif(upper(regexp_replace(tag, '^{_WS}+|{_WS}+$', '', 'g')), '') AS tag
+FROM label_decisions
+"""
+
+RESOLVED_TAGS_CTE = f"""
+d AS ({LOAD_LABEL_DECISIONS_SQL}),
+ranked AS (
+  SELECT category, subcategory, tag,
+         row_number() OVER (PARTITION BY category, subcategory ORDER BY line_no DESC) AS rn,
+         min(line_no) OVER (PARTITION BY category, subcategory) AS first_line
+  FROM d),
+pairs AS (SELECT category, subcategory, tag AS pair_tag, first_line FROM ranked WHERE rn = 1),
+cat AS (
+  SELECT category, pair_tag AS category_tag FROM (
+    SELECT category, pair_tag, row_number() OVER (PARTITION BY category ORDER BY first_line DESC) AS rn
+    FROM pairs WHERE pair_tag IN ('TRASHBIN', 'FLAT')) WHERE rn = 1)
+"""
+
+RESOLVE_TAGS_SQL = f"""
+WITH {RESOLVED_TAGS_CTE}
+SELECT p.category, p.subcategory, p.pair_tag, c.category_tag
+FROM pairs p LEFT JOIN cat c ON p.category IS NOT DISTINCT FROM c.category
+"""

@@ -274,3 +274,92 @@ def flat_rule_check(tickets: DataFrame, resolved: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("rows"))
         .withColumn("matches_rule", F.col("subcategory") == F.col("category"))
     )
+
+
+# Reference SQL (DuckDB, over ``tickets`` and ``label_decisions``) for the subcategory rules.
+def _rules_sql(floor: int = config.SUBCATEGORY_FLOOR) -> str:
+    from ticketry.operators.decisions import RESOLVED_TAGS_CTE, _WS
+
+    def trim(c: str) -> str:
+        return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+    return f"""
+{RESOLVED_TAGS_CTE},
+t AS (
+  SELECT row_id, {trim('service')} AS service, {trim('category')} AS category,
+         {trim('subcategory')} AS subcategory
+  FROM tickets WHERE service IS NOT NULL AND category IS NOT NULL AND subcategory IS NOT NULL),
+r1 AS (
+  SELECT t.*, CASE WHEN tc.category_tag = 'TRASHBIN' THEN 'trashbin'
+                   WHEN dp.pair_tag = 'DEFAULT' THEN 'default_pair'
+                   WHEN tc.category_tag = 'FLAT' THEN 'flat' END AS early
+  FROM t LEFT JOIN cat tc ON t.category = tc.category
+         LEFT JOIN pairs dp ON t.category = dp.category AND t.subcategory = dp.subcategory),
+sup AS (SELECT category, subcategory, count(*) AS support FROM r1 WHERE early IS NULL GROUP BY ALL),
+cls AS (SELECT category, count(*) AS classes FROM sup WHERE support >= {floor} GROUP BY ALL),
+r AS (
+  SELECT r1.*, CASE WHEN early IS NOT NULL THEN early
+                    WHEN coalesce(sup.support, 0) < {floor} THEN 'floor'
+                    WHEN coalesce(cls.classes, 0) < 2 THEN 'group_skipped' END AS rule
+  FROM r1 LEFT JOIN sup USING (category, subcategory) LEFT JOIN cls USING (category))
+"""
+
+
+SUPPORT_FLOOR_SQL = f"""
+WITH {_rules_sql()}
+SELECT category, subcategory, count(*) AS support, count(*) >= {config.SUBCATEGORY_FLOOR} AS kept
+FROM r1 WHERE early IS NULL GROUP BY category, subcategory
+"""
+
+FILTER_ATTRIBUTION_SQL = f"""
+WITH {_rules_sql()}
+SELECT category, count(*) AS raw,
+       count(*) FILTER (WHERE rule = 'trashbin') AS trashbin,
+       count(*) FILTER (WHERE rule = 'default_pair') AS default_pair,
+       count(*) FILTER (WHERE rule = 'flat') AS flat,
+       count(*) FILTER (WHERE rule = 'floor') AS floor,
+       count(*) FILTER (WHERE rule = 'group_skipped') AS group_skipped,
+       count(*) FILTER (WHERE rule IS NULL) AS remaining
+FROM r GROUP BY category
+"""
+
+ROW_LEDGER_SQL = f"""
+WITH {_rules_sql()},
+c AS (
+  SELECT (SELECT count(*) FROM tickets) AS n,
+         (SELECT count(*) FROM tickets) - (SELECT count(*) FROM t) AS labels,
+         count(*) FILTER (WHERE rule = 'trashbin') AS trashbin,
+         count(*) FILTER (WHERE rule = 'default_pair') AS default_pair,
+         count(*) FILTER (WHERE rule = 'flat') AS flat,
+         count(*) FILTER (WHERE rule = 'floor') AS floor,
+         count(*) FILTER (WHERE rule = 'group_skipped') AS grp
+  FROM r)
+SELECT * FROM (
+  SELECT 1 AS step_no, 'load' AS step, n AS rows_left, 0 AS rows_removed FROM c
+  UNION ALL SELECT 2, 'require_labels', n - labels, labels FROM c
+  UNION ALL SELECT 3, 'drop_trashbin', n - labels - trashbin, trashbin FROM c
+  UNION ALL SELECT 4, 'drop_default', n - labels - trashbin - default_pair, default_pair FROM c
+  UNION ALL SELECT 5, 'drop_flat', n - labels - trashbin - default_pair - flat, flat FROM c
+  UNION ALL SELECT 6, 'support_floor', n - labels - trashbin - default_pair - flat - floor, floor FROM c
+  UNION ALL SELECT 7, 'trainable_groups', n - labels - trashbin - default_pair - flat - floor - grp, grp FROM c)
+"""
+
+TRAINABLE_GROUPS_SQL = f"""
+WITH {_rules_sql()},
+flat AS (SELECT category FROM cat WHERE category_tag = 'FLAT'),
+present AS (
+  SELECT DISTINCT category FROM r1 WHERE early IS NULL OR early = 'flat'
+  UNION SELECT DISTINCT t.category FROM t JOIN flat USING (category))
+SELECT p.category,
+       CASE WHEN f.category IS NOT NULL THEN 0 ELSE coalesce(cls.classes, 0) END AS classes_left,
+       CASE WHEN f.category IS NOT NULL THEN 'flat'
+            WHEN coalesce(cls.classes, 0) >= 2 THEN 'trained' ELSE 'skipped' END AS status
+FROM present p LEFT JOIN flat f USING (category) LEFT JOIN cls USING (category)
+"""
+
+FLAT_RULE_CHECK_SQL = f"""
+WITH {_rules_sql()}
+SELECT t.category, t.subcategory, count(*) AS rows, t.subcategory = t.category AS matches_rule
+FROM t JOIN cat c ON t.category = c.category AND c.category_tag = 'FLAT'
+GROUP BY t.category, t.subcategory
+"""

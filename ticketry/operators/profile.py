@@ -265,3 +265,107 @@ def approx_categorical_profile(
     rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"{c}__nulls").alias("nulls"),
                      F.col(f"{c}__ndv").cast("double").alias("distinct_estimate")) for c in columns]
     return counts.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
+
+
+# Reference SQL (DuckDB, over a view named ``tickets``) stating what the profiles hold.
+def _missing_values_sql(columns=config.TICKET_COLUMNS) -> str:
+    parts = [f"SELECT '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_count, "
+             f"count(*) FILTER (WHERE \"{c}\" IS NULL) * 100.0 / count(*) AS null_percent FROM tickets"
+             for c in columns]
+    return "\nUNION ALL ".join(parts)
+
+
+def _categorical_profile_sql(columns=("category", "service", "request_type", "location")) -> str:
+    parts = []
+    for c in columns:
+        parts.append(f"""SELECT '{c}' AS column_name,
+  (SELECT count(*) FROM tickets WHERE {c} IS NULL) AS nulls,
+  (SELECT count(DISTINCT {c}) FROM tickets) AS "distinct",
+  (SELECT {c} FROM tickets WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS mode,
+  coalesce((SELECT count(*) FROM tickets WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1)
+           * 100.0 / (SELECT count(*) FROM tickets), 0.0) AS mode_percent""")
+    return "\nUNION ALL ".join(parts)
+
+
+def _table_summary_sql(columns=config.TICKET_COLUMNS) -> str:
+    nulls = ", ".join(f"count(*) FILTER (WHERE \"{c}\" IS NULL) AS n{i}" for i, c in enumerate(columns))
+    worst = " UNION ALL ".join(f"SELECT '{c}' AS c, n{i} AS n, {i} AS pos FROM s" for i, c in enumerate(columns))
+    return f"""
+WITH s AS (SELECT count(*) AS rows, {nulls},
+                  count(DISTINCT service) AS service_classes, count(DISTINCT category) AS category_classes,
+                  count(DISTINCT subcategory) AS subcategory_classes FROM tickets),
+w AS (SELECT c, n FROM ({worst}) ORDER BY n DESC, pos LIMIT 1)
+SELECT rows, {len(columns)} AS columns, n{columns.index('service')} AS service_nulls,
+       n{columns.index('category')} AS category_nulls, n{columns.index('subcategory')} AS subcategory_nulls,
+       service_classes, category_classes, subcategory_classes,
+       w.c AS worst_null_column, w.n * 100.0 / rows AS worst_null_percent
+FROM s, w
+"""
+
+
+MISSING_VALUES_SQL = _missing_values_sql()
+CATEGORICAL_PROFILE_SQL = _categorical_profile_sql()
+TABLE_SUMMARY_SQL = _table_summary_sql()
+
+TOP_LABELS_SQL = """
+SELECT category AS label, count(*) AS count,
+       row_number() OVER (ORDER BY count(*) DESC, category) AS rank
+FROM tickets WHERE category IS NOT NULL GROUP BY category QUALIFY rank <= 20
+"""
+
+CLASS_IMBALANCE_SQL = """
+WITH c AS (SELECT category AS label, count(*) AS n FROM tickets WHERE category IS NOT NULL GROUP BY category),
+r AS (SELECT *, row_number() OVER (ORDER BY n DESC, label) AS rk FROM c),
+tot AS (SELECT count(*) AS n_all, count(category) AS n_nonnull FROM tickets),
+a AS (SELECT max(n) FILTER (WHERE rk = 1) AS top1, sum(n) FILTER (WHERE rk <= 5) AS top5,
+             sum(n) FILTER (WHERE rk <= 10) AS top10, sum(n) FILTER (WHERE rk <= 20) AS top20,
+             count(*) AS classes, count(*) FILTER (WHERE n < 10) AS u10,
+             count(*) FILTER (WHERE n < 50) AS u50, count(*) FILTER (WHERE n < 100) AS u100 FROM r)
+SELECT coalesce(top1, 0) * 100.0 / n_all AS top1_percent,
+       CASE WHEN classes < 5 THEN 100.0 ELSE top5 * 100.0 / n_nonnull END AS top5_percent,
+       CASE WHEN classes < 10 THEN 100.0 ELSE top10 * 100.0 / n_nonnull END AS top10_percent,
+       CASE WHEN classes < 20 THEN 100.0 ELSE top20 * 100.0 / n_nonnull END AS top20_percent,
+       u10 AS classes_under_10, u50 AS classes_under_50, u100 AS classes_under_100
+FROM a, tot
+"""
+
+HIERARCHY_FANOUT_SQL = """
+SELECT 'category' AS level, category AS parent, count(DISTINCT subcategory) AS children
+FROM tickets WHERE category IS NOT NULL GROUP BY category
+UNION ALL
+SELECT 'service', service, count(DISTINCT subcategory) FROM tickets WHERE service IS NOT NULL GROUP BY service
+"""
+
+TOP_CHILDREN_SQL = """
+WITH top AS (SELECT category FROM tickets WHERE category IS NOT NULL
+             GROUP BY category ORDER BY count(*) DESC, category LIMIT 1)
+SELECT t.category, t.subcategory, count(*) AS count,
+       row_number() OVER (ORDER BY count(*) DESC, t.subcategory) AS rank
+FROM tickets t JOIN top USING (category) WHERE t.subcategory IS NOT NULL
+GROUP BY t.category, t.subcategory QUALIFY rank <= 15
+"""
+
+DUPLICATE_COUNTS_SQL = """
+SELECT (SELECT coalesce(sum(n - 1), 0) FROM (SELECT count(*) AS n FROM tickets GROUP BY incident_number))
+         AS duplicate_incidents,
+       (SELECT coalesce(sum(n - 1), 0) FROM (
+          SELECT count(*) AS n FROM tickets
+          GROUP BY incident_number, opened_at, subject, symptom, sender, service, category, subcategory,
+                   title, location, email, request_type)) AS duplicate_rows
+"""
+
+CRAMERS_V_SQL = """
+WITH cells AS (SELECT service AS a, category AS b, count(*) AS o FROM tickets
+               WHERE service IS NOT NULL AND category IS NOT NULL GROUP BY ALL),
+ra AS (SELECT a, sum(o) AS ra FROM cells GROUP BY a),
+cb AS (SELECT b, sum(o) AS cb FROM cells GROUP BY b),
+n AS (SELECT sum(o) AS n, (SELECT count(*) FROM ra) AS r, (SELECT count(*) FROM cb) AS k FROM cells),
+grid AS (SELECT ra.a, cb.b, ra.ra, cb.cb, coalesce(cells.o, 0) AS o
+         FROM ra CROSS JOIN cb LEFT JOIN cells ON cells.a = ra.a AND cells.b = cb.b),
+chi AS (SELECT sum(CASE WHEN r = 2 AND k = 2
+                        THEN pow(abs(o - ra * cb / n) - least(0.5, abs(o - ra * cb / n)), 2) / (ra * cb / n)
+                        ELSE pow(o - ra * cb / n, 2) / (ra * cb / n) END) AS chi2, any_value(n) AS n,
+               any_value(r) AS r, any_value(k) AS k FROM grid, n)
+SELECT 'service' AS column_a, 'category' AS column_b,
+       CASE WHEN n > 0 AND least(r, k) > 1 THEN sqrt(chi2 / n / (least(r, k) - 1)) END AS v FROM chi
+"""

@@ -46,7 +46,7 @@ def _keyed(df: DataFrame, id_col: str, seed: int, prefix: int) -> DataFrame:
     return df.withColumn("__key", key).withColumn("__bucket", F.substring("__key", 1, prefix))
 
 
-def test_quotas(counts: DataFrame, groups: Sequence[str], label: str,
+def split_quotas(counts: DataFrame, groups: Sequence[str], label: str,
                 test_fraction: float = config.TEST_FRACTION) -> DataFrame:
     """Per (groups, label): test quota. n_test = ceil(p * n) shared by largest remainder.
 
@@ -86,7 +86,7 @@ def assign_split(df: DataFrame, label: str, id_col: str = "row_id", groups: Sequ
     if eligible is not None:
         narrow = keyed.where(eligible).select(*g, label, id_col, "__key", "__bucket")
     counts = narrow.groupBy(*g, label).agg(F.count(F.lit(1)).alias("n_label"))
-    quotas = test_quotas(counts, g, label, test_fraction)
+    quotas = split_quotas(counts, g, label, test_fraction)
     buckets = _bucket_offsets(narrow, g, label).join(quotas.select(*g, label, "quota"), [*g, label])
     boundary = buckets.where(
         (F.col("__offset") < F.col("quota")) & (F.col("__offset") + F.col("__cnt") > F.col("quota"))
@@ -167,3 +167,37 @@ def split_with_singletons(df: DataFrame, group: str = "category", label: str = "
     marked = df.join(info, [group, label])
     eligible = (~F.col("train_only")) & (F.col("__n_label") >= 2)
     return assign_split(marked, label, id_col, [group], seed, test_fraction, eligible=eligible).drop("__n_label")
+
+
+# Reference SQL (DuckDB, over ``tickets`` and ``label_decisions``): the category split and folds.
+def _category_set_sql() -> str:
+    from ticketry.operators.prepare import _rules_sql
+    return f"""{_rules_sql()},
+cs0 AS (
+  SELECT t.row_id, t.category FROM t LEFT JOIN cat c ON t.category = c.category AND c.category_tag = 'TRASHBIN'
+  WHERE c.category IS NULL
+    AND NOT coalesce(regexp_matches(t.category, 'cms|altro|other|z-other', 'i'), false)
+    AND NOT coalesce(regexp_matches(t.subcategory, 'cms|altro|other|z-other', 'i'), false)),
+cs AS (SELECT * FROM cs0 WHERE category IN (SELECT category FROM cs0 GROUP BY category HAVING count(*) >= 5)),
+ordered AS (
+  SELECT row_id, category AS label,
+         row_number() OVER (PARTITION BY category ORDER BY md5('42:' || CAST(row_id AS VARCHAR)), row_id) AS rk
+  FROM cs)"""
+
+
+STRATIFIED_SPLIT_SQL = f"""
+WITH {_category_set_sql()},
+counts AS (SELECT label, count(*) AS cnt FROM ordered GROUP BY label),
+tot AS (SELECT sum(cnt) AS n, (sum(cnt) + 4) // 5 AS n_test FROM counts),
+base AS (SELECT label, cnt, (n_test * cnt) // n AS q, (n_test * cnt) % n AS rem, n_test FROM counts, tot),
+extra AS (SELECT label, q, row_number() OVER (ORDER BY rem DESC, label) AS rr,
+                 any_value(n_test) OVER () - sum(q) OVER () AS ex FROM base),
+quota AS (SELECT label, q + CASE WHEN rr <= ex THEN 1 ELSE 0 END AS quota FROM extra)
+SELECT row_id, r.label, rk <= quota AS is_test FROM ordered r JOIN quota USING (label)
+"""
+
+STRATIFIED_FOLDS_SQL = f"""
+WITH {_category_set_sql()},
+k AS (SELECT CASE WHEN min(cnt) >= 3 THEN 3 ELSE 2 END AS k FROM (SELECT count(*) AS cnt FROM ordered GROUP BY label))
+SELECT row_id, label, CAST((rk - 1) % k AS INTEGER) AS fold FROM ordered, k
+"""

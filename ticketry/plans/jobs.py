@@ -18,6 +18,7 @@ from ticketry.functions.text import clean_text, combine_text, trim_ws
 from ticketry.operators import audit, evaluate, features, prepare, profile, split
 from ticketry.operators.decisions import resolve_tags as resolve_tag_table
 from ticketry.operators.linear import probability_of, score_rows, stage_models, term_values, top_probability
+from ticketry.operators.train import fit_platt
 from ticketry.plans.cascade import (
     hinted_category, route_by_category, score_cascade, score_global_stage, ticket_term_counts,
 )
@@ -655,3 +656,29 @@ def train_subcategory_models(spark: SparkSession, data_dir: str, out_dir: str |
     target = os.path.join(_out(spark, out_dir, "models"), "subcategory")
     write_model_set(ModelSet(trained.vocabulary, trained.weights, trained.classes, model_index), target)
     return index
+
+
+def fit_platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sigmoid parameters mapping the stored service model's margins to probabilities."""
+    rows = prepare_service_set(spark, data_dir).withColumn("truth", F.col("service"))
+    scored = _scored_stage(spark, data_dir, config.STAGE_SERVICE, rows)
+    margins = scored.select("truth", F.explode("margins").alias("m")).select(
+        F.col("m.label").alias("label"), F.col("m.margin").alias("margin"),
+        (F.col("m.label") == F.col("truth")).alias("positive"))
+    return fit_platt(margins, ["label"]).select("label", "rows", "platt_a", "platt_b")
+
+
+def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         timeout_s: int = 1800) -> DataFrame:
+    """Score the request feed as a stream (all available files, then stop); returns the result view."""
+    from ticketry.streaming.requests import scored_requests, start_request_stream
+    out = _out(spark, out_dir, "request-stream")
+    query = start_request_stream(spark, data_dir, models(spark, data_dir), os.path.join(out, "output"),
+                                 os.path.join(out, "checkpoint"), path_glob="requests.parquet")
+    query.awaitTermination(timeout_s)
+    if query.isActive:
+        query.stop()
+        raise TimeoutError("request stream did not finish in time")
+    if query.exception():
+        raise RuntimeError(str(query.exception()))
+    return scored_requests(spark, os.path.join(out, "output"))
