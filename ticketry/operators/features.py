@@ -225,8 +225,14 @@ def combined_features(rows: DataFrame, is_train: Column, group: str = "category"
     all_groups = rows.select(group).distinct()
     widths = all_groups.join(widths, group, "left").select(
         group, F.coalesce("vocab_size", F.lit(0)).cast("long").alias("vocab_size"))
-    senders = encode_top_senders(train, marked, top_senders, [group], id_col)
-    context = encode_context(train, marked, ("service", "category"), [group], id_col)
+    # Encoders are fitted per group; the group key gets its own name because the category
+    # itself is one of the encoded columns.
+    keyed_train = train.withColumn("__group", F.col(group))
+    keyed_all = marked.withColumn("__group", F.col(group))
+    senders = encode_top_senders(keyed_train, keyed_all, top_senders, ["__group"], id_col)
+    context = encode_context(keyed_train, keyed_all, ("service", "category"), ["__group"], id_col)
+    senders = senders.withColumnRenamed("__group", group)
+    context = context.withColumnRenamed("__group", group)
     codes = senders.join(context, [group, id_col]).join(widths, group)
     code_feats = codes.select(group, id_col, F.explode(F.array(
         F.struct((F.col("vocab_size")).cast("int").alias("feature_index"), F.col("code").cast("double").alias("value")),

@@ -55,7 +55,8 @@ def packed_dots(values: DataFrame, weights: DataFrame, id_col: str = "row_id") -
     per_label = joined.groupBy(id_col, "model_group", "fold", "label").agg(
         F.sum(F.col("value") * F.col("weight")).alias("dot"))
     key = F.concat(F.col("fold").cast("string"), F.lit(":"), F.col("label"))
-    return per_label.groupBy(id_col).agg(F.map_from_entries(F.collect_list(F.struct(key, F.col("dot")))).alias("dots"))
+    return per_label.groupBy(id_col, "model_group").agg(
+        F.map_from_entries(F.collect_list(F.struct(key, F.col("dot")))).alias("dots"))
 
 
 def packed_classes(classes: DataFrame) -> DataFrame:
@@ -91,7 +92,7 @@ def score_rows(rows: DataFrame, values: DataFrame, models: ModelSet, id_col: str
     """
     dots = packed_dots(values, models.weights, id_col)
     cls = broadcast_if_small(packed_classes(models.classes))
-    df = rows.join(dots, id_col, "left").join(cls, "model_group", "left")
+    df = rows.join(dots, [id_col, "model_group"], "left").join(cls, "model_group", "left")
     df = df.withColumn("__dots", F.coalesce(F.col("dots"), F.create_map().cast("map<string,double>"))).drop("dots")
     df = df.withColumn("__cls", F.coalesce(F.col("classes"), F.array().cast(
         "array<struct<fold:int,label:string,intercept:double,platt_a:double,platt_b:double>>"))).drop("classes")

@@ -22,8 +22,8 @@ from ticketry.operators.train import fit_platt
 from ticketry.plans.cascade import (
     hinted_category, route_by_category, score_cascade, score_global_stage, ticket_term_counts,
 )
-from ticketry.session import new_run_dir, table_path
-from ticketry.plans.training import train_linear_stage
+from ticketry.session import materialize, new_run_dir, table_path
+from ticketry.plans.training import train_full_models, train_linear_stage
 from ticketry.sources.models import write_model_set
 from ticketry.sources.decisions import load_label_decisions as load_decision_table
 from ticketry.sources.models import ModelSet, ModelStoreError, read_model_set
@@ -54,6 +54,15 @@ def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return out_dir or new_run_dir(spark, name)
 
 
+def _staged(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate table to the shared work folder and continue from it.
+
+    Keeps plans short (operators reference their inputs several times) and means the text
+    cleaning behind a prepared set runs once, not once per reference.
+    """
+    return materialize(df, df.sparkSession, name)
+
+
 def _report(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
     write_report(df, os.path.join(_out(spark, out_dir, name), name))
     return df
@@ -245,11 +254,19 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.stratified_folds(prepare_category_set(spark, data_dir), "category")
 
 
+def _after_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _staged(prepare.after_decision_drops(tickets(spark, data_dir), resolved(spark, data_dir)), "after-drops")
+
+
+def _category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _staged(prepare_category_set(spark, data_dir), "category-set")
+
+
 def _singleton_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepare.after_decision_drops(tickets(spark, data_dir), resolved(spark, data_dir))
+    rows = _after_drops(spark, data_dir)
     n_sub = rows.groupBy("category").agg(F.count_distinct("subcategory").alias("__n_sub"))
     eligible = rows.join(n_sub.where(F.col("__n_sub") >= 2), "category", "left_semi")
-    return split.split_with_singletons(eligible)
+    return _staged(split.split_with_singletons(eligible), "singleton-split")
 
 
 def split_with_singletons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,7 +281,7 @@ def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, field: str = "symptom",
                    cap: int = config.FIELD_VOCAB_CAPS["symptom"]) -> DataFrame:
-    rows = split.assign_split(prepare_category_set(spark, data_dir), "category").where(~F.col("is_test"))
+    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split").where(~F.col("is_test"))
     text = features.field_columns()[field]
     counts = features.term_counts(rows, text).withColumn("field", F.lit(field))
     vocab = features.fit_vocabulary(counts, rows.select("row_id"), cap)
@@ -281,13 +298,14 @@ def tfidf_with_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_field_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split.assign_split(prepare_category_set(spark, data_dir), "category")
+    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split")
     feats, _ = features.multi_field_tfidf(rows, ~F.col("is_test"))
     return feats.select("row_id", "field", "term", "feature_index", "value")
 
 
 def grouped_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split.assign_split(prepare_subcategory_set(spark, data_dir), "subcategory", groups=["category"])
+    rows = _staged(split.assign_split(_staged(prepare_subcategory_set(spark, data_dir), "subcategory-set"),
+                                      "subcategory", groups=["category"]), "split")
     feats, _ = features.multi_field_tfidf(rows, ~F.col("is_test"), groups=["category"])
     return feats.select("category", "row_id", "field", "term", "feature_index", "value")
 
@@ -324,7 +342,7 @@ def feature_checks(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def sender_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = split.assign_split(prepare_category_set(spark, data_dir), "category")
+    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split")
     return features.sender_leakage(rows, F.col("is_test"))
 
 
@@ -375,7 +393,7 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _truth_scored(spark, data_dir, prepare_category_set(spark, data_dir), "category", config.STAGE_CATEGORY)
+    return _truth_scored(spark, data_dir, _category_rows(spark, data_dir), "category", config.STAGE_CATEGORY)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +416,7 @@ def evaluate_stages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sender_slice_metrics(spark: SparkSession, data_dir: str, gap_threshold: float = 0.05) -> DataFrame:
-    rows = split.assign_split(prepare_category_set(spark, data_dir), "category")
+    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split")
     train = rows.where(~F.col("is_test") & F.col("sender").isNotNull())
     multi = train.groupBy("sender").agg(F.count_distinct("category").alias("__n")).where(F.col("__n") > 1) \
         .select("sender").withColumn("__multi", F.lit(True))
@@ -517,7 +535,7 @@ def apply_category_hint(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_rows(spark: SparkSession, data_dir: str, stage: str = config.STAGE_SUBCATEGORY,
                     threshold: float = config.ABSTAIN_THRESHOLD, decimals: int = 4) -> DataFrame:
     """Per true-routed ticket: prediction by top calibrated probability, abstaining under the threshold."""
-    rows = prepare.after_decision_drops(tickets(spark, data_dir), resolved(spark, data_dir))
+    rows = _after_drops(spark, data_dir)
     counts = ticket_term_counts(rows)
     base = rows.select("row_id", "category", "subcategory").repartition("row_id")
     scored = _by_group(base, counts, models(spark, data_dir), stage, "category")
@@ -570,7 +588,7 @@ def evaluate_true_routed(spark: SparkSession, data_dir: str, stage: str = config
 
 
 def evaluate_end_to_end(spark: SparkSession, data_dir: str, stage: str = config.STAGE_SUBCATEGORY) -> DataFrame:
-    rows = prepare.after_decision_drops(tickets(spark, data_dir), resolved(spark, data_dir))
+    rows = _after_drops(spark, data_dir)
     m = models(spark, data_dir)
     counts = ticket_term_counts(rows)
     base = rows.select("row_id", "subcategory").repartition("row_id")
@@ -682,3 +700,30 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
     if query.exception():
         raise RuntimeError(str(query.exception()))
     return scored_requests(spark, os.path.join(out, "output"))
+
+
+def train_subcategory_full_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-category logistic models without a floor, resumable: stored categories are skipped.
+
+    Models go to ``out_dir/models/subcategory_full`` (weights, classes and the index, keyed by
+    category); a rerun with the same ``out_dir`` fits only the categories not stored yet.
+    """
+    out = _out(spark, out_dir, "full-models")
+    store = os.path.join(out, "models", "subcategory_full")
+    index_path = os.path.join(store, "model_groups.parquet")
+    stored = spark.read.parquet(index_path).select(F.col("model_group").alias("category")) \
+        if os.path.exists(index_path) else None
+    rows, feats, widths = _combined(spark, data_dir)
+    feats = _staged(feats, "combined-features")
+    summary, fitted = train_full_models(rows, feats, widths, stored)
+    summary = _staged(summary, "full-summary")
+    if fitted is not None:
+        stage = F.lit(config.STAGE_SUBCATEGORY_FULL).alias("stage")
+        fitted.weights.select(stage, "*").write.mode("append").partitionBy("stage", "model_group").parquet(
+            os.path.join(store, "model_weights.parquet"))
+        fitted.classes.select(stage, "*").write.mode("append").partitionBy("stage", "model_group").parquet(
+            os.path.join(store, "model_classes.parquet"))
+        summary.select(stage, F.col("category").alias("model_group"), "status",
+                       F.array().cast("array<string>").alias("excluded_labels"), "holdout_macro_f1").write.mode(
+            "append").parquet(index_path)
+    return summary
