@@ -182,7 +182,8 @@ def _cramers_v_from_cells(cells: DataFrame, keys: Sequence[str]) -> DataFrame:
     chi2 = F.when((F.col("r") == 2) & (F.col("k") == 2), yates).otherwise(plain)
     dof = F.least(F.col("r"), F.col("k")) - 1
     v = F.when((n > 0) & (dof > 0), F.sqrt(F.greatest(chi2, F.lit(0.0)) / n / dof))
-    return joined.select(*keys, F.least(v, F.lit(1.0)).alias("v"))
+    # least() skips nulls, so clip only defined values
+    return joined.select(*keys, F.when(v.isNotNull(), F.least(v, F.lit(1.0))).alias("v"))
 
 
 def cramers_v(tickets: DataFrame, a: str = "service", b: str = "category") -> DataFrame:
