@@ -365,7 +365,10 @@ def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored_stage(spark, data_dir, config.STAGE_CATEGORY)
-    return scored.select("row_id", F.explode("probabilities").alias("p")).select("row_id", "p.label", "p.probability")
+    # explode_outer: a plain explode infers a size filter that the optimizer pushes below the
+    # projection, which would inline (and recompute) the per-row probability expressions.
+    exploded = scored.select("row_id", F.explode_outer("probabilities").alias("p")).where(F.col("p").isNotNull())
+    return exploded.select("row_id", "p.label", "p.probability")
 
 
 def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -375,11 +378,15 @@ def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
 def margin_probability_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored_stage(spark, data_dir, config.STAGE_CATEGORY)
     top = top_probability(F.col("probabilities"))
-    return scored.select(
+    both = scored.select(
         "row_id", F.col("label").alias("margin_label"), top["label"].alias("probability_label"),
         probability_of(F.col("probabilities"), F.col("label")).alias("margin_label_probability"),
         top["probability"].alias("top_probability"),
-    ).where(F.col("margin_label") != F.col("probability_label"))
+    )
+    # Staged first: a filter on derived columns would be pushed below the projection and
+    # inline the per-row probability expressions into the predicate.
+    both = _staged(both, "margin-vs-probability")
+    return both.where(F.col("margin_label") != F.col("probability_label"))
 
 
 def _truth_scored(spark: SparkSession, data_dir: str, rows: DataFrame, truth: str, stage: str) -> DataFrame:
