@@ -107,17 +107,24 @@ def score_rows(rows: DataFrame, values: DataFrame, models: ModelSet, id_col: str
     df = df.withColumn("__fold_sums", F.map_from_arrays(F.col("__folds"), F.transform(
         F.col("__folds"), lambda f: F.aggregate(F.filter(F.col("__sig"), lambda s: s["fold"] == f),
                                                 F.lit(0.0), lambda a, s: a + s["p"]))))
-    labels = F.array_sort(F.array_distinct(F.transform(F.col("__sig"), lambda s: s["label"])))
-    df = df.withColumn("probabilities", F.transform(labels, lambda lab: F.struct(
-        lab.alias("label"),
-        (F.aggregate(F.filter(F.col("__sig"), lambda s: s["label"] == lab), F.lit(0.0),
-                     lambda a, s: a + F.coalesce(F.try_divide(s["p"], F.element_at(F.col("__fold_sums"), s["fold"])),
-                                                 F.lit(0.0)))
-         / F.size(F.col("__folds"))).alias("probability"))))
+    # Each (fold, label) probability is normalized within its fold, then sorted by label so
+    # each label's values form one run; a label's probability is its run's sum over the number
+    # of folds (a fold without the label contributes 0). Linear in the number of entries.
+    df = df.withColumn("__q", F.sort_array(F.transform(F.col("__sig"), lambda s: F.struct(
+        s["label"].alias("label"), s["fold"].alias("fold"),
+        F.coalesce(F.try_divide(s["p"], F.element_at(F.col("__fold_sums"), s["fold"])), F.lit(0.0)).alias("q")))))
+    nq = F.size(F.col("__q"))
+    idx = F.when(nq > 0, F.sequence(F.lit(0), nq - 1)).otherwise(F.array().cast("array<int>"))
+    df = df.withColumn("__runs", F.filter(idx, lambda i: (i == 0) | (
+        F.get(F.col("__q"), i)["label"] != F.get(F.col("__q"), i - 1)["label"])))
+    df = df.withColumn("probabilities", F.transform(F.col("__runs"), lambda st, j: F.struct(
+        F.get(F.col("__q"), st)["label"].alias("label"),
+        (F.aggregate(F.slice(F.col("__q"), st + 1, F.coalesce(F.get(F.col("__runs"), j + 1), nq) - st),
+                     F.lit(0.0), lambda a, x: a + x["q"]) / F.size(F.col("__folds"))).alias("probability"))))
     best = best_of(F.col("margins"), "margin")
     return df.withColumn("has_model", F.size(F.col("margins")) > 0).withColumn(
         "label", best["label"]).withColumn("margin", best["margin"]).drop(
-        "__dots", "__cls", "__sig", "__folds", "__fold_sums")
+        "__dots", "__cls", "__sig", "__folds", "__fold_sums", "__q", "__runs")
 
 
 def probability_of(probabilities: Column, label: Column) -> Column:

@@ -17,11 +17,22 @@ from ticketry.session import broadcast_if_small
 from ticketry.sources.models import ModelSet
 
 
+def row_partitions(spark) -> int:
+    """Partition count used for every row-id exchange, so joins on row id stay co-partitioned."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def ticket_term_counts(tickets: DataFrame, org_address: str = config.ORG_ADDRESS,
                        id_col: str = "row_id") -> DataFrame:
-    """(id, field, term, count) of the three model fields, hash-partitioned by id."""
-    counts = field_term_counts(tickets, field_columns(org_address), [id_col])
-    return counts.repartition(id_col)
+    """(id, field, term, count) of the three model fields, hash-partitioned by id.
+
+    The narrow text projection is hash-partitioned by id before cleaning, so the regex work
+    spreads over all tasks even when the input has few splits, and the term counts inherit
+    the id partitioning instead of needing an exchange of their own.
+    """
+    narrow = tickets.select(id_col, "sender", "subject", "symptom").repartition(
+        row_partitions(tickets.sparkSession), id_col)
+    return field_term_counts(narrow, field_columns(org_address), [id_col])
 
 
 def score_global_stage(rows: DataFrame, counts: DataFrame, models: ModelSet, stage: str,
@@ -82,7 +93,7 @@ def score_cascade(tickets: DataFrame, models: ModelSet, id_col: str = "row_id",
     'category' and, unless flat, 'subcategory'), abstained, is_flat, hinted.
     """
     base_cols = [id_col, *keep] + ([hint_col] if hint_col else [])
-    rows = tickets.select(*base_cols).repartition(id_col)
+    rows = tickets.select(*base_cols).repartition(row_partitions(tickets.sparkSession), id_col)
     counts = ticket_term_counts(tickets, org_address, id_col)
     svc = score_global_stage(rows, counts, models, config.STAGE_SERVICE, id_col).select(
         *base_cols, F.col("label").alias("service"), F.col("confidence").alias("service_confidence"))

@@ -20,7 +20,7 @@ from ticketry.operators.decisions import resolve_tags as resolve_tag_table
 from ticketry.operators.linear import probability_of, score_rows, stage_models, term_values, top_probability
 from ticketry.operators.train import fit_platt
 from ticketry.plans.cascade import (
-    hinted_category, route_by_category, score_cascade, score_global_stage, ticket_term_counts,
+    hinted_category, route_by_category, row_partitions, score_cascade, score_global_stage, ticket_term_counts,
 )
 from ticketry.session import materialize, new_run_dir, table_path
 from ticketry.plans.training import train_full_models, train_linear_stage
@@ -355,7 +355,7 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def _scored_stage(spark: SparkSession, data_dir: str, stage: str, rows: DataFrame | None = None) -> DataFrame:
     t = rows if rows is not None else tickets(spark, data_dir)
     counts = ticket_term_counts(t)
-    base = t.select("row_id", *[c for c in ("truth",) if c in t.columns]).repartition("row_id")
+    base = t.select("row_id", *[c for c in ("truth",) if c in t.columns]).repartition(row_partitions(spark), "row_id")
     return score_global_stage(base, counts, models(spark, data_dir), stage)
 
 
@@ -488,7 +488,7 @@ def route_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tickets(spark, data_dir).where(F.col("category").isNotNull())
     t = t.withColumn("category", trim_ws(F.col("category")))
     counts = ticket_term_counts(t)
-    rows = t.select("row_id", "category").repartition("row_id")
+    rows = t.select("row_id", "category").repartition(row_partitions(spark), "row_id")
     routed = route_by_category(rows, counts, models(spark, data_dir))
     return routed.select("row_id", "subcategory", F.col("sub_confidence").alias("confidence"), "abstained", "is_flat")
 
@@ -530,7 +530,7 @@ def apply_category_hint(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = distinct_valid_requests(parse_request_bodies(spark.read.parquet(table_path(data_dir, "requests"))))
     reqs = reqs.withColumnRenamed("request_id", "row_id")
     counts = ticket_term_counts(reqs)
-    base = reqs.select("row_id", "category_hint").repartition("row_id")
+    base = reqs.select("row_id", "category_hint").repartition(row_partitions(spark), "row_id")
     scored = score_global_stage(base, counts, models(spark, data_dir), config.STAGE_CATEGORY)
     category, conf, hinted = hinted_category(F.col("label"), F.col("confidence"), F.col("category_hint"))
     return scored.select(F.col("row_id").alias("request_id"), category.alias("category"),
@@ -544,7 +544,7 @@ def confidence_rows(spark: SparkSession, data_dir: str, stage: str = config.STAG
     """Per true-routed ticket: prediction by top calibrated probability, abstaining under the threshold."""
     rows = _after_drops(spark, data_dir)
     counts = ticket_term_counts(rows)
-    base = rows.select("row_id", "category", "subcategory").repartition("row_id")
+    base = rows.select("row_id", "category", "subcategory").repartition(row_partitions(spark), "row_id")
     scored = _by_group(base, counts, models(spark, data_dir), stage, "category")
     scored = scored.where(F.col("has_model") & ~F.array_contains("excluded_labels", F.col("subcategory")))
     top = top_probability(F.col("probabilities"))
@@ -598,7 +598,7 @@ def evaluate_end_to_end(spark: SparkSession, data_dir: str, stage: str = config.
     rows = _after_drops(spark, data_dir)
     m = models(spark, data_dir)
     counts = ticket_term_counts(rows)
-    base = rows.select("row_id", "subcategory").repartition("row_id")
+    base = rows.select("row_id", "subcategory").repartition(row_partitions(spark), "row_id")
     cat = score_global_stage(base, counts, m, config.STAGE_CATEGORY).select(
         "row_id", "subcategory", F.col("label").alias("pred_category"))
     scored = _by_group(cat, counts, m, stage, "pred_category")
