@@ -6,9 +6,10 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from ticketry.plans import jobs
-from tests.test_text import clean_with_python_re
+from ticketry.functions.text import clean_text
 
 
 def _terms(text):
@@ -30,7 +31,7 @@ def brute_force(data_dir, stage, rows):
         wmap.setdefault(i, []).append((fold, label, w))
     out = {}
     for rid, sender, subject, symptom in rows:
-        texts = {"sender": sender or "", "subject": clean_with_python_re(subject), "symptom": clean_with_python_re(symptom)}
+        texts = {"sender": sender or "", "subject": subject, "symptom": symptom}
         values = {}
         for field, text in texts.items():
             raw = {vmap[(field, t)][0]: (1 + math.log(c)) * vmap[(field, t)][1]
@@ -54,8 +55,8 @@ def brute_force(data_dir, stage, rows):
 
 
 def test_predict_linear_and_proba_match_brute_force(spark, sf001):
-    rows = duckdb.connect().execute(
-        f"SELECT row_id, sender, subject, symptom FROM '{sf001}/tickets.parquet' ORDER BY row_id LIMIT 120").fetchall()
+    tickets = spark.read.parquet(f"{sf001}/tickets.parquet")
+    rows = [tuple(r) for r in tickets.select("row_id", "sender", clean_text(F.col("subject")), clean_text(F.col("symptom"))).collect()]
     expected = brute_force(sf001, "category", rows)
     got = {r["row_id"]: r for r in jobs.predict_linear(spark, sf001).collect()}
     probs = {}

@@ -36,3 +36,11 @@ def test_singletons_train_and_small_groups_are_train_only(spark):
     assert not out[30]["train_only"]
     assert all(out[i]["train_only"] and not out[i]["is_test"] for i in range(40, 55) if i in out)
     assert sum(out[i]["is_test"] for i in range(20)) == 4
+
+
+def test_groups_with_the_same_ids_are_split_apart(spark):
+    rows = spark.range(3000).select(F.col("id").alias("row_id"), F.lit("x").alias("label"))
+    both = rows.withColumn("g", F.lit("a")).unionByName(rows.withColumn("g", F.lit("b")))
+    halves = split.assign_split(both, "label", groups=["g"], prefix=1)
+    assert halves.count() == 6000
+    assert [r["count"] for r in halves.where("is_test").groupBy("g").count().collect()] == [600, 600]

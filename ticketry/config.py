@@ -46,3 +46,6 @@ STAGE_SUBCATEGORY = "subcategory"
 STAGE_SUBCATEGORY_FULL = "subcategory_full"
 GLOBAL_GROUP = "*"
 FINAL_FOLD = -1
+
+# Most optimizer iterations of one fit; a fit that needs more is reported as not converged.
+MAX_ITERATIONS = 5_000

@@ -95,16 +95,21 @@ def assign_split(df: DataFrame, label: str, id_col: str = "row_id", groups: Sequ
     edge = (
         narrow.join(boundary.select(*g, label, "__bucket", "__offset", "quota"), [*g, label, "__bucket"])
         .withColumn("__pos", F.col("__offset") + F.row_number().over(w))
-        .select(F.col(id_col).alias("__edge_id"), (F.col("__pos") <= F.col("quota")).alias("__edge_test"))
+        .select(*[F.col(c).alias(f"__edge_{c}") for c in g], F.col(id_col).alias("__edge_id"),
+                (F.col("__pos") <= F.col("quota")).alias("__edge_test"))
     )
     decided = F.when(F.col("__offset") + F.col("__cnt") <= F.col("quota"), F.lit(True)).when(
         F.col("__offset") >= F.col("quota"), F.lit(False))
+    # The same id can occur in several groups, each with a split of its own.
+    same_row = F.col(id_col) == F.col("__edge_id")
+    for c in g:
+        same_row &= F.col(c).eqNullSafe(F.col(f"__edge_{c}"))
     out = (
         keyed.join(buckets.select(*g, label, "__bucket", "__offset", "__cnt", "quota"), [*g, label, "__bucket"], "left")
-        .join(edge, F.col(id_col) == F.col("__edge_id"), "left")
+        .join(edge, same_row, "left")
         .withColumn("is_test", F.coalesce(decided, F.col("__edge_test"), F.lit(False)))
     )
-    return out.drop("__key", "__bucket", "__offset", "__cnt", "quota", "__edge_id", "__edge_test")
+    return out.drop("__key", "__bucket", "__offset", "__cnt", "quota", "__edge_id", "__edge_test", *[f"__edge_{c}" for c in g])
 
 
 def stratified_split(df: DataFrame, label: str, id_col: str = "row_id", groups: Sequence[str] = (),

@@ -22,7 +22,7 @@ from ticketry.operators.train import fit_platt
 from ticketry.plans.cascade import (
     hinted_category, route_by_category, row_partitions, score_cascade, score_global_stage, ticket_term_counts,
 )
-from ticketry.session import materialize, new_run_dir, table_path
+from ticketry.session import materialize, new_run_dir, path_status, table_path
 from ticketry.plans.training import train_full_models, train_linear_stage
 from ticketry.sources.models import write_model_set
 from ticketry.sources.decisions import load_label_decisions as load_decision_table
@@ -64,8 +64,10 @@ def _staged(df: DataFrame, name: str) -> DataFrame:
 
 
 def _report(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None) -> DataFrame:
-    write_report(df, os.path.join(_out(spark, out_dir, name), name))
-    return df
+    """Compute ``df`` once, write it as a report and return the stored rows."""
+    stored = _staged(df, name)
+    write_report(stored, os.path.join(_out(spark, out_dir, name), name))
+    return stored
 
 
 # ---------------------------------------------------------------- ingest and decisions
@@ -114,7 +116,7 @@ def label_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
                      ("flat_categories", audit.flat_categories(t)),
                      ("decision_summary", audit.decision_summary(suggested))):
         write_report(df, os.path.join(out, name))
-    if not os.path.exists(table_path(data_dir, "label_decisions")):
+    if path_status(spark, table_path(data_dir, "label_decisions")) is None:
         write_decision_template(suggested, os.path.join(out, "label_decisions_template.csv"))
     return suggested
 
@@ -558,16 +560,21 @@ def confidence_rows(spark: SparkSession, data_dir: str, stage: str = config.STAG
         (pred == F.col("subcategory")).alias("correct"), in_model.alias("in_model"))
 
 
+def _stored_confidence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows written first: filters on a result would otherwise repeat the scoring inside them."""
+    return _staged(confidence_rows(spark, data_dir), "confidence_rows")
+
+
 def calibration_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    return _report(spark, evaluate.calibration_table(confidence_rows(spark, data_dir)), "calibration_table", out_dir)
+    return _report(spark, evaluate.calibration_table(_stored_confidence_rows(spark, data_dir)), "calibration_table", out_dir)
 
 
 def confidence_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.confidence_by_label(confidence_rows(spark, data_dir))
+    return evaluate.confidence_by_label(_stored_confidence_rows(spark, data_dir))
 
 
 def coverage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return evaluate.coverage_summary(confidence_rows(spark, data_dir))
+    return evaluate.coverage_summary(_stored_confidence_rows(spark, data_dir))
 
 
 def evaluate_confidence_variants(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -693,17 +700,19 @@ def fit_platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_platt(margins, ["label"]).select("label", "rows", "platt_a", "platt_b")
 
 
-def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                         timeout_s: int = 1800) -> DataFrame:
-    """Score the request feed as a stream (all available files, then stop); returns the result view."""
+def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the request feed as a stream until all available files are done; returns the result view.
+
+    The feed is the file ``requests.parquet`` or a folder of that name into which files arrive.
+    """
     from ticketry.streaming.requests import scored_requests, start_request_stream
     out = _out(spark, out_dir, "request-stream")
-    query = start_request_stream(spark, data_dir, models(spark, data_dir), os.path.join(out, "output"),
-                                 os.path.join(out, "checkpoint"), path_glob="requests.parquet")
-    query.awaitTermination(timeout_s)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError("request stream did not finish in time")
+    feed = table_path(data_dir, "requests")
+    status = path_status(spark, feed)
+    source, files = (feed, None) if status and status.isDirectory() else (data_dir, os.path.basename(feed))
+    query = start_request_stream(spark, source, models(spark, data_dir), os.path.join(out, "output"),
+                                 os.path.join(out, "checkpoint"), path_glob=files)
+    query.awaitTermination()
     if query.exception():
         raise RuntimeError(str(query.exception()))
     return scored_requests(spark, os.path.join(out, "output"))
@@ -719,7 +728,7 @@ def train_subcategory_full_models(spark: SparkSession, data_dir: str, out_dir: s
     store = os.path.join(out, "models", "subcategory_full")
     index_path = os.path.join(store, "model_groups.parquet")
     stored = spark.read.parquet(index_path).select(F.col("model_group").alias("category")) \
-        if os.path.exists(index_path) else None
+        if path_status(spark, index_path) else None
     rows, feats, widths = _combined(spark, data_dir)
     feats = _staged(feats, "combined-features")
     summary, fitted = train_full_models(rows, feats, widths, stored)

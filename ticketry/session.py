@@ -22,6 +22,13 @@ def work_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_status(spark: SparkSession, path: str):
+    """The file status of ``path`` in whatever store it names, or None if it does not exist."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    return fs.getFileStatus(jvm_path) if fs.exists(jvm_path) else None
+
+
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder under the shared work folder for one job run."""
     return f"{work_dir(spark)}/ticketry/{name}-{uuid.uuid4().hex[:12]}"
