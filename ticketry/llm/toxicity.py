@@ -16,7 +16,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -112,11 +112,16 @@ class StringMachine:
             self._kernel = SubsequenceKernel(self.landmarks)
         return self._kernel(strings) @ self.weights + self.bias
 
+    def _parts_per_million(self, strings: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Decision values as whole numbers; few strings at a time, as each has a value for every landmark."""
+        for at in range(0, len(strings), 10_000):
+            values = self.decide(strings[at:at + 10_000])
+            yield (1e6 * values).astype(np.int32), np.ones(len(values), np.int64)
+
     def score(self, texts: Iterable[str]) -> np.ndarray:
         """For each text the probability-like score of its strongest string; 0 if it has none."""
         if self._table is None:
-            # Values are kept as whole numbers of a millionth.
-            self._table = WordTable(lambda words: [((1e6 * self.decide(words)).astype(np.int32), np.ones(len(words), np.int64))])
+            self._table = WordTable(self._parts_per_million, max_words=300_000)
         strongest = [self._table.values(codes).max(initial=-(1 << 30)) / 1e6 for codes in self._table.codes(map(strings_of, texts))]
         return 1 / (1 + np.exp(-4 * np.maximum(np.array(strongest), -100)))
 
@@ -167,26 +172,33 @@ def _separate(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, ridge
     return w
 
 
-def fit(toxic: list[set[str]], clean_texts: list[set[str]], landmarks: int = 160, rounds: int = 3) -> StringMachine | None:
+def fit(toxic: Iterable[set[str]], clean_texts: Iterable[set[str]], landmarks: int = 160, rounds: int = 3,
+        most_harmless: int = 20_000) -> StringMachine | None:
     """Train on the strings of toxic and of clean texts, one set for each text.
 
-    None if no toxic text has a string that the clean ones lack.
+    Of the clean strings, the machine sees the ``most_harmless`` that are nearest to toxic ones; the
+    others are far from every landmark. None if no toxic text has a string that the clean ones lack.
     """
-    clean = Counter(s for text in clean_texts for s in text)
-    bags = [bag - clean.keys() for bag in toxic]
-    bags = [bag for bag in bags if bag]
+    clean: Counter[str] = Counter()
+    n_clean = 0
+    for text in clean_texts:
+        clean.update(text)
+        n_clean += 1
+    bags = [bag for bag in ({s for s in text if s not in clean} for text in toxic) if bag]
     if not bags:
         return None
-    harmless = sorted(clean) or [" "]
+    every = sorted(clean) or [" "]
     rng = np.random.default_rng(0)
-    witnesses = sorted(_witnesses(bags, len(clean_texts)))
+    witnesses = sorted(_witnesses(bags, n_clean))
     machine = None
     for _ in range(rounds):
         chosen = set(witnesses)
         held = Counter(s for bag in bags for s in bag & chosen)
         marks = [s for s, _ in held.most_common(landmarks // 2)]
-        near = SubsequenceKernel(marks)(harmless).max(1)
-        hard = [harmless[n] for n in np.argsort(-near, kind="stable")[:landmarks // 4]]
+        toxic_marks = SubsequenceKernel(marks)
+        near = np.concatenate([toxic_marks(every[at:at + most_harmless]).max(1) for at in range(0, len(every), most_harmless)])
+        harmless = [every[n] for n in np.argsort(-near, kind="stable")[:most_harmless]]
+        hard = harmless[:landmarks // 4]
         marks = list(dict.fromkeys([*marks, *hard, *rng.choice(harmless, min(len(harmless), landmarks // 4), replace=False).tolist()]))
         kernel = SubsequenceKernel(marks)
         values, vectors = np.linalg.eigh((lambda k: (k + k.T) / 2)(kernel(marks).astype(np.float64)))
@@ -226,9 +238,9 @@ def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_clean:
     def strings(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(strings_of(t)))
 
-    def sample(toxic: int, most: int) -> list[set[str]]:
+    def sample(toxic: int, most: int) -> Iterator[set[str]]:
         chosen = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most)
-        return [set(row[0]) for row in chosen.select(strings("text")).toLocalIterator()]
+        return (set(row[0]) for row in chosen.select(strings("text")).toLocalIterator())
 
     return fit(sample(1, max_toxic), sample(0, max_clean))
 
