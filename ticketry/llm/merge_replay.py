@@ -23,10 +23,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticketry.llm.words import PIECE, WordTable, append_column, spaced_words, texts_of
+from ticketry.llm.words import PIECE, WordTable, append_column, small_batches, spaced_words, texts_of
 
 _NONE = np.int64(1) << 40
-_REPLAY_CHARS = 2_500_000
+_REPLAY_CHARS = 1_000_000
 
 
 class MergeReplay:
@@ -145,7 +145,7 @@ def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "toke
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay = _replay(rank_file)
-        for batch in batches:
+        for batch in small_batches(batches):
             packed = [x.astype("<u4").tobytes() for x in replay.encode(list(texts_of(batch, text)))]
             yield append_column(batch, ids, pa.array(packed, pa.binary()))
 

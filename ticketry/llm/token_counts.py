@@ -138,7 +138,7 @@ class PrefixCounter:
         A vocabulary's special strings inside a text count as one token once they are complete.
         """
         parts = [self._parts(text) for text in texts]
-        coded = iter(self.words.codes([spaced_words(p) for own in parts for p in own[::2]]))
+        coded = iter(self.words.codes(spaced_words(p) for own in parts for p in own[::2]))
         for own in parts:
             found, base = [], 0
             for n, part in enumerate(own):

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketry.llm.words import WordTable, texts_of
+from ticketry.llm.words import WordTable, small_batches, texts_of
 from ticketry.session import new_run_dir
 
 BLOCK = 128
@@ -137,7 +137,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
                    "doc_sizes": sizes, "ids": pack(np.concatenate(parts))}
             return pa.RecordBatch.from_pylist([row], schema)
 
-        for batch in batches:
+        for batch in small_batches(batches):
             for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode(texts_of(batch, "text"))):
                 doc_ids.append(doc_id)
                 parts.append(np.append(ids, end_id))

@@ -40,7 +40,7 @@ class WordTable:
     At most ``max_words`` results are carried over from one batch to the next.
     """
 
-    def __init__(self, compute: Callable[[list[str]], Iterable[tuple[np.ndarray, np.ndarray]]], max_words: int = 600_000):
+    def __init__(self, compute: Callable[[list[str]], Iterable[tuple[np.ndarray, np.ndarray]]], max_words: int = 300_000):
         self.compute, self.max_words = compute, max_words
         self._clear()
 
@@ -73,6 +73,13 @@ class WordTable:
         return self._flat[np.arange(total) + np.repeat(self._starts[codes] - ends + sizes, sizes)]
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose words and results take little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+
+
 def append_column(batch: pa.RecordBatch, name: str, values: pa.Array) -> pa.RecordBatch:
     """``batch`` with the column put last; a column of that name is replaced."""
     kept = [(c, batch.column(i)) for i, c in enumerate(batch.schema.names) if c != name]
