@@ -15,6 +15,7 @@ import base64
 import heapq
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from pyspark.sql import types as T
 from ticketry.llm.words import PIECE, WordTable, append_column, small_batches, spaced_words, texts_of
 
 _NONE = np.int64(1) << 40
-_REPLAY_CHARS = 1_000_000
+_REPLAY_BYTES = 2_000_000
 
 
 class MergeReplay:
@@ -45,7 +46,7 @@ class MergeReplay:
                     pairs[left << 32 | right] = rank
         self._pairs = np.array(sorted(pairs), np.int64)
         self._merged = np.array([pairs[p] for p in self._pairs.tolist()], np.int64)
-        self.words = WordTable(self._encode_words)
+        self.pieces, self.words = WordTable(self._encode_pieces), WordTable(self._encode_words)
 
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Rank of the token that each pair merges into; ``_NONE`` where it does not merge."""
@@ -54,19 +55,24 @@ class MergeReplay:
         return np.where(self._pairs[at] == pair, self._merged[at], _NONE)
 
     def _encode_words(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Ids and their number per word; a replay takes as many words as its arrays should hold at a time."""
-        pieces: list[bytes] = []
-        ends: list[int] = []
+        """Ids of words from those of their pieces, which repeat even where words do not."""
+        pieces = [PIECE.findall(word) for word in words]
+        codes = self.pieces.codes([chain.from_iterable(pieces)])[0]
+        ends = np.cumsum(np.fromiter(map(len, pieces), np.int64, len(pieces)))
+        before = np.append(0, np.cumsum(self.pieces.sizes[codes]))
+        yield self.pieces.values(codes), np.diff(before[ends], prepend=0)
+
+    def _encode_pieces(self, pieces: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and their number per piece; a replay takes as many as its arrays should hold at a time."""
+        held: list[bytes] = []
         n_bytes = 0
-        for n, word in enumerate(words, 1):
-            pieces += [piece.encode() for piece in PIECE.findall(word)]
-            ends.append(len(pieces))
-            n_bytes += len(word)
-            if n_bytes >= _REPLAY_CHARS or n == len(words):
-                sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-                ids, starts = self.replay(np.frombuffer(b"".join(pieces), np.uint8), sizes)
-                yield ids, np.diff(starts[ends], prepend=0)
-                pieces, ends, n_bytes = [], [], 0
+        for n, piece in enumerate(pieces, 1):
+            held.append(piece.encode())
+            n_bytes += len(held[-1])
+            if n_bytes >= _REPLAY_BYTES or n == len(pieces):
+                ids, starts = self.replay(np.frombuffer(b"".join(held), np.uint8), np.fromiter(map(len, held), np.int64, len(held)))
+                yield ids, np.diff(starts)
+                held, n_bytes = [], 0
 
     def replay(self, data: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Token ids of all pieces, and the position of each piece's first id (one more at the end).
@@ -92,12 +98,16 @@ class MergeReplay:
         initial = dict(zip(ranks.tolist(), np.split(found, first[1:])))
         index: dict[int, list[int]] = {rank: [] for rank in initial}
         queue = sorted(index)
+        seen = np.zeros(n, np.int64)
         while queue:
             rank = heapq.heappop(queue)
             live = np.array(index.pop(rank), np.int64)
             if rank in initial:
                 live = np.concatenate([initial.pop(rank), live])
-            live = np.unique(live[merge[live] == rank])
+            live = live[merge[live] == rank]
+            # A position can be listed twice: the last mention counts.
+            seen[live] = order = np.arange(len(live))
+            live = live[seen[live] == order]
             while len(live):
                 # In a run such as "aaa" the pairs overlap: the leftmost goes first.
                 heads = live[merge[before[live]] != rank]

@@ -6,6 +6,7 @@ therefore computes each distinct word once and assembles whole texts by look-up.
 
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from itertools import islice
@@ -17,8 +18,12 @@ import regex
 #: The split pattern of the byte-level vocabularies.
 PIECE = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-_RARE_SPACE = regex.compile(r"[^\S \n]")
-_SPACED = regex.compile(r"\s*\S+|\s+")
+# White space as Unicode has it: "re" counts four control characters too.
+_SPACED = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+
+
+#: Marks that end a sentence or clause. After a letter or digit they begin a piece of their own.
+MARKS = ".,;:!?"
 
 
 def spaced_words(text: str) -> list[str]:
@@ -26,10 +31,7 @@ def spaced_words(text: str) -> list[str]:
 
     The words joined together are the text. Each keeps the white space before it.
     """
-    if "  " in text or " \n" in text or "\n " in text or _RARE_SPACE.search(text):
-        return _SPACED.findall(text)
-    first, *rest = text.split(" ")
-    return [first, *[" " + word for word in rest]]
+    return _SPACED.findall(text)
 
 
 class WordTable:
@@ -37,25 +39,29 @@ class WordTable:
 
     ``compute`` gets new words and yields, for one run of them after the other, all values in a row
     and the number of values of each word.
-    At most ``max_words`` results are carried over from one batch to the next.
+    Between batches, a table of more than ``max_words`` words forgets all but the most frequent half of that number.
     """
 
     def __init__(self, compute: Callable[[list[str]], Iterable[tuple[np.ndarray, np.ndarray]]], max_words: int = 300_000):
         self.compute, self.max_words = compute, max_words
-        self._clear()
+        self._set([], np.zeros(0, np.int32), np.zeros(0, np.int64), np.zeros(0, np.int64))
 
-    def _clear(self) -> None:
-        self._index: defaultdict[str, int] = defaultdict()
+    def _set(self, words: list[str], flat: np.ndarray, sizes: np.ndarray, uses: np.ndarray) -> None:
+        self._index: defaultdict[str, int] = defaultdict(None, zip(words, range(len(words))))
         self._index.default_factory = self._index.__len__
-        self._flat = np.zeros(0, np.int32)
-        self.sizes = np.zeros(0, np.int64)
-        self._starts = np.zeros(0, np.int64)
+        self._flat, self.sizes, self._uses = flat, sizes, uses
+        self._starts = np.cumsum(sizes) - sizes
+
+    def _forget(self) -> None:
+        kept = np.argsort(-self._uses, kind="stable")[:self.max_words // 2]
+        words = list(self._index)
+        self._set([words[n] for n in kept.tolist()], self.values(kept), self.sizes[kept], self._uses[kept])
 
     def codes(self, texts: Iterable[Iterable[str]]) -> list[np.ndarray]:
         """The word numbers of each text, valid until the next call."""
         if len(self._index) > self.max_words:
-            self._clear()
-        known = len(self._index)
+            self._forget()
+        known = len(self.sizes)
         number = self._index.__getitem__
         coded = [np.fromiter(map(number, words), np.int32) for words in texts]
         if len(self._index) > known:
@@ -63,6 +69,11 @@ class WordTable:
             self._flat = np.concatenate([self._flat, *values]).astype(np.int32, copy=False)
             self.sizes = np.concatenate([self.sizes, *sizes])
             self._starts = np.cumsum(self.sizes) - self.sizes
+        uses = np.zeros(len(self.sizes), np.int64)
+        uses[:known] = self._uses
+        for at in range(0, len(coded), 500):
+            uses += np.bincount(np.concatenate(coded[at:at + 500]), minlength=len(uses))
+        self._uses = uses
         return coded
 
     def values(self, codes: np.ndarray) -> np.ndarray:
