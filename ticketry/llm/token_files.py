@@ -18,6 +18,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import normalize
 
 import numpy as np
 import pandas as pd
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketry.llm.words import WordTable, small_batches, texts_of
+from ticketry.llm.words import MARKS, WordTable, small_batches, texts_of
 from ticketry.session import new_run_dir
 
 BLOCK = 128
@@ -94,13 +95,28 @@ class WordEncoder:
 
     def __init__(self, tokenizer_file: str):
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.words = WordTable(self._encode)
+        self.parts, self.words = WordTable(self._encode), WordTable(self._encode_words)
+
+    def _encode_words(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids of words from those of the stem and the marks after it, which repeat even where words do not."""
+        parts = []
+        for word in words:
+            stem = word.rstrip(MARKS)
+            # Normalized, a few letters end in a combining mark, which belongs to the marks after it.
+            if not normalize("NFC", stem[-1:].lower())[-1:].isalnum():
+                stem = word
+            parts += [stem.lower() if stem.isascii() and stem.isalpha() else stem, word[len(stem):]]
+        codes = self.parts.codes([parts])[0]
+        yield self.parts.values(codes), self.parts.sizes[codes].reshape(-1, 2).sum(1)
 
     def _encode(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Ids and their number per word. Words are encoded as one text, and its ids dealt out by their offsets."""
         for at in range(0, len(words), 20_000):
-            ids = [e.ids for e in self._tokenizer.encode_batch_fast(words[at:at + 20_000], add_special_tokens=False)]
-            sizes = np.fromiter(map(len, ids), np.int64, len(ids))
-            yield np.fromiter((i for own in ids for i in own), np.int32, int(sizes.sum())), sizes
+            part = words[at:at + 20_000]
+            found = self._tokenizer.encode(" ".join(part), add_special_tokens=False)
+            starts = np.cumsum([0, *[len(word) + 1 for word in part]])
+            begins = np.fromiter((begin for begin, _ in found.offsets), np.int64)
+            yield np.array(found.ids, np.int32), np.diff(np.searchsorted(begins, starts))
 
     def encode(self, texts: Iterator[str]) -> Iterator[np.ndarray]:
         for codes in self.words.codes(text.replace("\n", " ").split(" ") for text in texts):
