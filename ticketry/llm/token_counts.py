@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 from os.path import commonprefix
 
 import numpy as np
@@ -20,7 +21,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticketry.llm.words import PIECE, WordTable, spaced_words
+from ticketry.llm.words import MARKS, PIECE, WordTable, spaced_words
 
 _SPACE_RUN = regex.compile(r"\s+")
 _REMEMBERED_PAIRS = 1_000_000
@@ -99,16 +100,19 @@ class PrefixCounter:
         return counts[1:]
 
     def _text_piece_counts(self, piece: str) -> list[int]:
-        counts = self.piece_counts(piece.encode())
-        if piece.isascii():
+        data = piece.encode()
+        counts = self.piece_counts(data)
+        if len(data) == len(piece):
             return counts
-        ends = np.cumsum([len(c.encode()) for c in piece]) - 1
-        return [counts[end] for end in ends.tolist()]
+        # A character ends where the next byte does not continue it.
+        return [count for count, following in zip(counts, data[1:] + b" ") if following & 0xC0 != 0x80]
 
     def word_counts(self, word: str) -> list[int]:
         """The number of tokens of every prefix of ``word``, by characters."""
-        if word.isalpha() or word[:1] == " " and word[1:].isalpha():
-            return self._text_piece_counts(word)
+        stem = word.rstrip(MARKS)
+        if stem.isalpha() or stem[:1] == " " and stem[1:].isalpha():
+            own = self._text_piece_counts(stem)
+            return own + [own[-1] + n for n in self.piece_counts(word[len(stem):].encode())] if len(stem) < len(word) else own
         counts: list[int] = []
         before = 0
         for match in PIECE.finditer(word):
@@ -130,7 +134,7 @@ class PrefixCounter:
             by_word = {word: self.word_counts(word) for word in sorted(words[at:at + 100_000])}
             counts = [by_word[word] for word in words[at:at + 100_000]]
             sizes = np.fromiter(map(len, counts), np.int64, len(counts))
-            yield np.fromiter((n for own in counts for n in own), np.int32, int(sizes.sum())), sizes
+            yield np.fromiter(chain.from_iterable(counts), np.int32, int(sizes.sum())), sizes
 
     def prefixes(self, texts: list[str]) -> Iterator[np.ndarray]:
         """For each text, the number of tokens of all its prefixes, by characters.
