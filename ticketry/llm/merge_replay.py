@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
@@ -30,22 +31,27 @@ _NONE = np.int64(1) << 40
 _REPLAY_BYTES = 2_000_000
 
 
+@lru_cache(maxsize=2)
+def tokens_by_rank(rank_file: str) -> dict[int, bytes]:
+    with open(rank_file, "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in (x.split() for x in lines if x.strip())}
+
+
 class MergeReplay:
-    """Encoder and decoder over a rank file of base64 tokens and their ranks."""
+    """Encoder over a rank file of base64 tokens and their ranks."""
 
     def __init__(self, rank_file: str):
-        with open(rank_file, "rb") as lines:
-            ranks = {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
-        self.tokens = {rank: token for token, rank in ranks.items()}
+        ranks = {token: rank for rank, token in tokens_by_rank(rank_file).items()}
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
-        pairs = {}
+        pairs, merged = array("q"), array("q")
         for token, rank in ranks.items():
             for cut in range(1, len(token)):
                 left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    pairs[left << 32 | right] = rank
-        self._pairs = np.array(sorted(pairs), np.int64)
-        self._merged = np.array([pairs[p] for p in self._pairs.tolist()], np.int64)
+                    pairs.append(left << 32 | right)
+                    merged.append(rank)
+        order = np.argsort(np.array(pairs))
+        self._pairs, self._merged = np.array(pairs)[order], np.array(merged)[order]
         self.pieces, self.words = WordTable(self._encode_pieces), WordTable(self._encode_words)
 
     def _merge_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -135,9 +141,6 @@ class MergeReplay:
         for codes in self.words.codes(map(spaced_words, texts)):
             yield self.words.values(codes)
 
-    def decode(self, ids: np.ndarray) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
-
 
 @lru_cache(maxsize=2)
 def _replay(rank_file: str) -> MergeReplay:
@@ -167,7 +170,7 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids", out: str
 
     @F.pandas_udf(T.BinaryType())
     def run(values: pd.Series) -> pd.Series:
-        replay = _replay(rank_file)
-        return values.map(lambda x: None if x is None else replay.decode(np.frombuffer(x, "<u4")))
+        token = tokens_by_rank(rank_file).__getitem__
+        return values.map(lambda x: None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())))
 
     return encoded.withColumn(out, run(F.col(ids)))
