@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from ticketry.llm import merge_replay, token_counts, token_files
-from ticketry.llm.words import PIECE, spaced_words
+from ticketry.llm.words import PIECE, WordTable, spaced_words
 
 PARTS = ["a", "b", " ", "  ", "\n", "'s", "'ll", "'l", "é", "ab", "the", "\x1c", "　", "1", "!", "==", "\t", "日本", "🙂", "<|endoftext|>", "<|endof", "ing", "\r\n"]
 
@@ -84,3 +84,17 @@ def test_empty_tables(no_docs, vocabulary):
     assert token_files.packed_corpus(no_docs, vocabulary("word_bpe_49k.json"), 2).count() == 0
     assert merge_replay.encode(no_docs, vocabulary("byte_bpe_50k.tiktoken")).count() == 0
     assert token_counts.with_token_counts(no_docs, vocabulary("byte_bpe_50k.json"), 5).count() == 0
+
+
+def test_word_table_gives_the_same_values_after_forgetting():
+    table = WordTable(lambda words: [(np.array([len(w) for w in words]), np.ones(len(words), np.int64))], max_words=4)
+    for texts in (["a", "bb", "a", "ccc"], ["dddd", "eeeee", "a"], ["bb", "a", "ffffff"], ["a", "ccc"], []):
+        assert table.values(table.codes([texts])[0]).tolist() == [len(w) for w in texts]
+
+
+def test_words_ending_in_composed_letters_equal_the_library(vocabulary):
+    path = vocabulary("word_bpe_49k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["\u0130! a.", "\u0958, \ufb1d?", "\u03a3\u0391\u03a3.", "Don't! DON'T.", "$$$, 12. <|endoftext|>, x", "e\u0301. \x1c.", ""]
+    for text, ids in zip(texts, token_files.WordEncoder(path).encode(texts)):
+        assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
