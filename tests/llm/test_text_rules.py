@@ -1,7 +1,10 @@
 """Toxicity, quality, mixing, URL filters and chat formatting on small made-up rows."""
 
+import base64
 import hashlib
 import random
+import re
+import string
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,7 +36,7 @@ def test_toxicity_tolerates_disguised_insults(spark, odd_docs, no_docs):
 
 def test_quality_measures_and_bands(spark, odd_docs, no_docs):
     draw = random.Random(6)
-    prose = " ".join("".join(draw.choices("abcdefghilmnoprstu", k=draw.randint(2, 9))) for _ in range(400))
+    prose = " ".join("".join(draw.choices(["th", "an", "er", "ing", "ou", "st", "re"], k=draw.randint(1, 4))) for _ in range(400))
     noise = " ".join("".join(chr(draw.randint(0x4E00, 0x9FFF)) for _ in range(9)) for _ in range(300))
     texts = ["a b c x a b c", "one two\n\none two\n#*<", prose, "same line again and again here\n" * 60, noise, " ".join(f"item{n % 40}x{n}" * 3 for n in range(500))]
     found = {r.doc_id: r for r in quality.with_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
@@ -46,6 +49,16 @@ def test_quality_measures_and_bands(spark, odd_docs, no_docs):
     assert quality.with_quality(no_docs).count() == 0
 
 
+def test_incompressible_text_is_not_kept(spark):
+    # Made-up dumps: base64 of random bytes and random letters, both cut into words.
+    draw = random.Random(8)
+    encoded = re.sub("(.{7})", r"\1 ", base64.b64encode(draw.randbytes(30_000)).decode())
+    letters = " ".join("".join(draw.choices(string.ascii_lowercase, k=draw.randint(2, 9))) for _ in range(5000))
+    texts = [encoded[:n] for n in (450, 600, 2000, 4096, 30_000)] + [letters[:n] for n in (2200, 4096, 9000, 30_000)]
+    rows = quality.with_quality(spark.createDataFrame([(t,) for t in texts], "text string")).collect()
+    assert len(rows) == 9 and not any(r.kept or r.base_failed for r in rows)
+
+
 def test_raking_meets_all_target_shares(spark, odd_docs, no_docs):
     cells = spark.createDataFrame([("a", "x", 90), ("a", "y", 10), ("b", "x", 30), ("b", "y", 70)], "s string, l string, tokens long")
     targets = {"s": spark.createDataFrame([("a", 0.7), ("b", 0.3)], "s string, share double"),

@@ -3,7 +3,8 @@
 Text that repeats itself compresses far better than prose, random characters far worse. A document
 is compressed with zstandard as a whole and in fixed chunks, so that neither a repetitive passage
 in a long text nor repetition over long distances escapes. What counts as usual depends on length:
-short texts compress badly, long ones find more to refer back to.
+short texts compress badly, long ones find more to refer back to. Encoded data stands out from a few
+hundred bytes on, random letters only from about 2,000: below that they compress like prose.
 """
 
 from __future__ import annotations
@@ -20,8 +21,13 @@ _WORD = re.compile(r"[^\x20\x09-\x0D]+")
 _SYMBOLS = "#*$%&|<>"
 CHUNK_BYTES = 4096
 LEVEL = 3
-#: Length in bytes from which a band holds, lowest and highest ratio of original to compressed size.
-BANDS = ((0, 0.0, 6.0), (300, 1.1, 6.0), (1000, 1.2, 7.0), (4096, 1.3, 8.0), (20_000, 1.3, 10.0))
+#: Length in bytes from which a band holds, lowest and highest ratio of original to compressed size. The limits are
+#: the extremes of prose labelled good, whole and in chunks: the lowest less 4%, for random characters come close to
+#: it, and the highest doubled, for documents larger or plainer than those compress better without being repetitive.
+BANDS = (
+    (0, 0.0, 3.4), (150, 1.0, 3.9), (200, 1.12, 4.0), (300, 1.19, 3.9), (400, 1.29, 3.9), (500, 1.32, 3.9), (700, 1.42, 4.0),
+    (1000, 1.58, 4.2), (1500, 1.69, 4.3), (2000, 1.72, 4.4), (3000, 1.8, 4.5), (4096, 1.86, 4.7), (8000, 2.05, 4.9), (20_000, 2.18, 5.1),
+)
 #: Highest share of chunks that may lie outside the band of their own length.
 MAX_ODD_CHUNKS = 0.3
 
