@@ -71,6 +71,23 @@ def test_raking_meets_all_target_shares(spark, odd_docs, no_docs):
     assert mixing.mix(no_docs).count() == 0
 
 
+def test_sampled_tokens_meet_the_target_shares(spark):
+    # The rare language needs more than twice its share; one combination is small and needs even more.
+    sizes = {("a", "x"): 5000, ("a", "y"): 60, ("b", "x"): 900, ("b", "y"): 240}
+    rows = [(s, l, "one two three four") for (s, l), n in sizes.items() for _ in range(n)]
+    docs = spark.createDataFrame([(n, *row) for n, row in enumerate(rows)], "doc_id long, source string, lang string, text string")
+    wanted = {"source": {"a": 0.7, "b": 0.3}, "lang": {"x": 0.88, "y": 0.12}}
+    targets = {c: spark.createDataFrame(list(shares.items()), f"{c} string, share double") for c, shares in wanted.items()}
+    mixed = mixing.mix(docs, targets).select("source", "lang", "n_tokens", "probability", "sampled").collect()
+    expected = sum(r.n_tokens * r.probability for r in mixed)
+    drawn = sum(r.n_tokens for r in mixed if r.sampled)
+    assert max(r.probability for r in mixed) <= 1 and expected > 0.3 * sum(r.n_tokens for r in mixed)
+    for column, shares in wanted.items():
+        for value, share in shares.items():
+            assert sum(r.n_tokens * r.probability for r in mixed if r[column] == value) / expected == pytest.approx(share, rel=0.003)
+            assert sum(r.n_tokens for r in mixed if r.sampled and r[column] == value) / drawn == pytest.approx(share, abs=0.03)
+
+
 def test_rules_redirects_and_explicit_allow(spark):
     urls = ["https://A.example.org/es/1#x", "http://b.net/1", "http://b.net/2", "http://c.net/3", "http://org/", "no scheme", None, "http://b.net/9", "http://b.net/1"]
     pages = spark.createDataFrame([(n, u) for n, u in enumerate(urls)], "page_id long, url string")
