@@ -74,6 +74,15 @@ def test_near_duplicates_of_odd_rows(odd_docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
+def test_missing_and_shared_ids_lose_no_text(spark):
+    # Made-up texts: two without an id, two unrelated ones under one id, one of which copies an earlier document.
+    draw = random.Random(3)
+    first, second, third, fourth = (" ".join(f"w{draw.randrange(10**6)}" for _ in range(60)) for _ in range(4))
+    rows = [(None, first), (None, second), (None, first), (1, third), (2, third), (2, fourth), (None, fourth)]
+    kept = simhash.without_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, first), (0, second), (1, third), (2, fourth)])
+
+
 def test_nearest_codes_equal_brute_force(spark):
     draw = random.Random(2)
     codes = {n: draw.getrandbits(63) for n in range(120)}

@@ -128,21 +128,30 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3)
     """
     spark = docs.sparkSession
     marked = materialize(with_fingerprints(docs.select("doc_id", "text"), shingle_words).select("doc_id", "simhash"), spark, "simhash")
-    classes = materialize(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), spark, "simhash_classes")
-    nodes = connected_components(fingerprint_links(classes.select("simhash"), max_bits))
-    rooted = classes.join(nodes, classes["simhash"] == nodes["node"], "left").select(
-        "simhash", "first_id", F.coalesce("component", "simhash").alias("root"))
-    rooted = materialize(rooted, spark, "simhash_roots")
+    rooted = _rooted(marked.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), max_bits)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select("simhash", "component_id")
     return marked.join(materialize(named, spark, "simhash_components"), "simhash").select("doc_id", "simhash", "component_id")
 
 
+def _rooted(classes: DataFrame, max_bits: int) -> DataFrame:
+    """``classes``, one row per fingerprint in ``simhash``, with the ``root`` fingerprint that stands for their group."""
+    spark = classes.sparkSession
+    classes = materialize(classes, spark, "simhash_classes")
+    nodes = connected_components(fingerprint_links(classes.select("simhash"), max_bits))
+    rooted = classes.join(nodes, classes["simhash"] == nodes["node"], "left").select(*classes.columns, F.coalesce("component", "simhash").alias("root"))
+    return materialize(rooted, spark, "simhash_roots")
+
+
 def without_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with one document, the one of the smallest doc_id, of each group of near duplicates.
+    """``docs`` with one row, one of the smallest doc_id, of each group of near duplicates.
 
-    Of repeated rows with that doc_id one stays. Rows without a doc_id stay only if their whole group has none.
+    Groups follow from the texts alone: rows without a doc_id, or with the same one, are told apart. A row
+    without a doc_id stays only if its whole group has none.
     """
-    groups = near_duplicates(docs, shingle_words, max_bits)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
-    matched = docs.join(kept.withColumnRenamed("doc_id", "_kept"), F.col("doc_id").eqNullSafe(F.col("_kept"))).drop("_kept")
-    return matched.dropDuplicates(["doc_id"])
+    numbered = with_fingerprints(docs, shingle_words, "_simhash").withColumn("_row", F.monotonically_increasing_id())
+    # Written before use, as the numbers could differ when computed again.
+    marked = materialize(numbered, docs.sparkSession, "simhash_rows")
+    first = F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")).alias("first")
+    rooted = _rooted(marked.groupBy(F.col("_simhash").alias("simhash")).agg(first), max_bits)
+    kept = rooted.groupBy("root").agg(F.min("first").alias("first")).select("first._row")
+    return marked.join(kept, "_row", "left_semi").select(*docs.columns)
