@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticketry.llm import hamming_search, merge_replay, mixing, quality, simhash, token_counts, token_files, toxicity
+from ticketry.llm import (fill_middle, hamming_search, merge_replay, mixing, packing, quality, simhash, token_alignment, token_counts,
+                          token_files, toxicity)
 from ticketry.session import table_path
 
 
@@ -76,3 +77,23 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and how much of it fits into 1,024 tokens."""
     counted = token_counts.with_token_counts(_table(spark, data_dir, "documents").select("doc_id", "text"), _vocabulary("byte_bpe_50k.json"), budget=1024)
     return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "n_tokens", "over_limit", "fitting_chars")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 4,096 tokens and report where each part of a document lies."""
+    sequences = packing.pack(_table(spark, data_dir, "documents"), _vocabulary("word_bpe_49k.json"), end_id=2, length=4096)
+    return packing.pieces_of(sequences).select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rearrange every document for fill-in-the-middle training, restore it again, and digest both."""
+    made = fill_middle.fill_in_middle(_table(spark, data_dir, "documents").select("doc_id", "text"))
+    return made.select("doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("fim_text", 256).alias("output_sha256"),
+                       F.sha2(fill_middle.restored(F.col("fim_text"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies cover every document, and how well they match in the whole corpus."""
+    aligned = token_alignment.align_texts(_table(spark, data_dir, "documents"), _vocabulary("byte_bpe_50k.json"), _vocabulary("piece_bpe_32k.model"))
+    digested = aligned.withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")).drop("groups")
+    return token_alignment.with_link_counts(digested)
