@@ -5,11 +5,15 @@ import re
 from collections import Counter
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from ticketry.plans import jobs
 from ticketry.functions.text import clean_text
+from ticketry.operators import scoring
+from ticketry.plans import jobs
+from ticketry.plans.cascade import score_cascade
 
 
 def _terms(text):
@@ -79,3 +83,28 @@ def test_cascade_rules(spark, sf001):
         elif r["abstained"]:
             assert r["subcategory"] == "unspecified (review)" and r["confidences"]["subcategory"] == 0
         assert set(r["confidences"]) >= {"service", "category"}
+
+
+def test_joins_and_arrays_score_alike(spark, sf001, monkeypatch):
+    """Models too large for a task are scored by joins; both ways give the same scores."""
+    columns = ["row_id", "service", "category", "subcategory", "abstained", "is_flat"]
+    tickets, models = jobs.tickets(spark, sf001).where("row_id % 10 = 0"), jobs.models(spark, sf001)
+    found = {}
+    for most in (scoring.MAX_WEIGHTS, 100):
+        monkeypatch.setattr(scoring, "MAX_WEIGHTS", most)
+        rows = score_cascade(tickets, models).collect()
+        found[most] = {tuple(r[c] for c in columns): r["confidences"] for r in rows}
+    arrays, joins = found.values()
+    assert arrays.keys() == joins.keys()
+    for key, confidences in arrays.items():
+        assert confidences == pytest.approx(joins[key], abs=1.1e-4)
+
+
+def test_a_slightly_higher_margin_wins_and_ties_go_to_the_smaller_label():
+    vocabulary = pd.DataFrame({"field": ["subject"], "term": ["printer"], "term_index": [3], "idf": [1.0]})
+    weights = pd.DataFrame({"fold": [-1, -1], "label": ["a", "b"], "term_index": [3, 3], "weight": [0.5, 0.5 + 1e-12]})
+    classes = pd.DataFrame({"fold": -1, "label": ["b", "a", "c"], "intercept": 0.0, "platt_a": None, "platt_b": None})
+    model = scoring.GroupModel(vocabulary, weights, classes)
+    fields = {"subject": (np.array([0, 1]), ["printer", "unknown"], np.array([1, 1]))}
+    assert [score["label"] for score in scoring.score_group(model, fields, 2, detail=False).to_pylist()] == ["b", "a"]
+    assert not scoring.score_group(None, fields, 2, detail=True).to_pylist()[0]["has_model"]

@@ -20,8 +20,6 @@ from ticketry import config
 from ticketry.session import broadcast_if_small
 from ticketry.sources.models import ModelSet
 
-ARGMAX_DECIMALS = 9  # margins are compared after rounding so summation order cannot flip a tie
-
 
 def stage_models(models: ModelSet, stage: str) -> ModelSet:
     """Tables of one stage, projected to what scoring needs."""
@@ -71,9 +69,9 @@ def _margin(c: Column, dots: Column) -> Column:
 
 
 def best_of(items: Column, value: str) -> Column:
-    """The element with the highest rounded ``value``, ties to the smaller label; null if empty."""
+    """The element with the highest ``value``, ties to the smaller label; null if empty."""
     def better(acc: Column, x: Column) -> Column:
-        xv, av = F.round(x[value], ARGMAX_DECIMALS), F.round(acc[value], ARGMAX_DECIMALS)
+        xv, av = x[value], acc[value]
         return F.when(acc.isNull() | (xv > av) | ((xv == av) & (x["label"] < acc["label"])), x).otherwise(acc)
     return F.aggregate(items, F.lit(None).cast(items_type(value)), better)
 

@@ -1,80 +1,83 @@
 """The stored cascade: service and category from global models, then a routed subcategory.
 
-Tokenizing happens once: term counts are hash-partitioned by row id and reused by all three
-stages (the repeated exchange is reused by the planner). The subcategory stage joins the counts
-with each row's route on row id, so its vocabulary lookup is per category without a shuffle.
+Texts are cleaned and their terms counted once. The counts stay with their ticket, as arrays, and all three
+stages read them there, so scoring needs no shuffle beyond the one that spreads the tickets over all tasks. Only a
+stage whose model is too large for a task is scored by joins instead.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketry import config
-from ticketry.operators.features import field_columns, field_term_counts
-from ticketry.operators.linear import probability_of, score_rows, stage_models, term_values
-from ticketry.session import broadcast_if_small
+from ticketry.operators.linear import probability_of, score_rows, stage_models, term_values, top_probability
+from ticketry.operators.scoring import stage_scorer, term_column, with_terms
+from ticketry.session import broadcast_if_small, materialize
 from ticketry.sources.models import ModelSet
 
+TERM_COLUMNS = tuple(map(term_column, config.FIELDS))
+
 
 def row_partitions(spark) -> int:
-    """Partition count used for every row-id exchange, so joins on row id stay co-partitioned."""
+    """Partition count of the exchange that spreads tickets before their texts are cleaned."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def ticket_term_counts(tickets: DataFrame, org_address: str = config.ORG_ADDRESS,
-                       id_col: str = "row_id") -> DataFrame:
-    """(id, field, term, count) of the three model fields, hash-partitioned by id.
+def ticket_terms(tickets: DataFrame, keep: tuple[str, ...] = (), org_address: str = config.ORG_ADDRESS,
+                 id_col: str = "row_id") -> DataFrame:
+    """(id, keep..., term counts of each field): what all stages need of a ticket.
 
-    The narrow text projection is hash-partitioned by id before cleaning, so the regex work
-    spreads over all tasks even when the input has few splits, and the term counts inherit
-    the id partitioning instead of needing an exchange of their own.
+    Tickets are dealt out by id before cleaning, as an export may have few splits.
     """
-    narrow = tickets.select(id_col, "sender", "subject", "symptom").repartition(
+    narrow = tickets.select(id_col, *keep, *[F.col(c).alias(f"__{c}") for c in config.FIELDS]).repartition(
         row_partitions(tickets.sparkSession), id_col)
-    return field_term_counts(narrow, field_columns(org_address), [id_col])
+    texts = narrow.select(id_col, *[F.struct(c).alias(f"__kept_{c}") for c in keep], *[F.col(f"__{c}").alias(c) for c in config.FIELDS])
+    return with_terms(texts, org_address).select(id_col, *[F.col(f"__kept_{c}")[c].alias(c) for c in keep], *TERM_COLUMNS)
 
 
-def score_global_stage(rows: DataFrame, counts: DataFrame, models: ModelSet, stage: str,
-                       id_col: str = "row_id", decimals: int = 4) -> DataFrame:
-    """Score rows (id, ...) with a global stage: adds label, margin, confidence, probabilities.
+def score_stage(tickets: DataFrame, models: ModelSet, stage: str, group: Column, out: str = "score",
+                calibrated: bool = True, detail: bool = False, id_col: str = "row_id") -> DataFrame:
+    """Add ``out``: the score of each ticket (see ``ticket_terms``) by the stage's model of its ``group``.
 
-    confidence is the calibrated probability of the highest-margin label, rounded, or 0 when
-    the calibration folds lack that label.
+    A score has has_model, the label of the highest margin (ties to the smaller label) with its margin and
+    calibrated probability (``confidence``, 0 if the calibration folds lack the label), and the label of the
+    highest probability. ``detail`` adds margins and probabilities of all labels; without ``calibrated`` the
+    probabilities are left out.
     """
-    sm = stage_models(models, stage)
-    g = F.lit(config.GLOBAL_GROUP)
-    values = term_values(counts.withColumn("model_group", g), sm.vocabulary, id_col)
-    scored = score_rows(rows.withColumn("model_group", g), values, sm, id_col)
-    return scored.withColumn("confidence", F.round(probability_of(F.col("probabilities"), F.col("label")), decimals))
-
-
-def route_by_category(rows: DataFrame, counts: DataFrame, models: ModelSet,
-                      stage: str = config.STAGE_SUBCATEGORY, category_col: str = "category",
-                      id_col: str = "row_id", decimals: int = 4) -> DataFrame:
-    """Route rows by ``category_col`` to the flat rule, the category's model, or abstention.
-
-    Adds subcategory, sub_confidence (null for flat rows), abstained, is_flat, plus the group
-    model's margins and probabilities.
+    scorer = stage_scorer(models, stage, calibrated, detail)
+    if scorer is not None:
+        return tickets.withColumn(out, scorer(group))
+    own = stage_models(models, stage)
+    # Written first: the joins read the tickets twice, and cleaning their texts is what costs most.
+    tickets = materialize(tickets, tickets.sparkSession, "ticket-terms")
+    rows = tickets.select(id_col, group.alias("model_group"), *TERM_COLUMNS)
+    counts = reduce(DataFrame.unionByName, [rows.select(id_col, "model_group", F.lit(field).alias("field"), F.inline(term_column(field))) for field in config.FIELDS])
+    scored = score_rows(rows.select(id_col, "model_group"), term_values(counts, own.vocabulary, id_col), own, id_col)
+    top = top_probability(F.col("probabilities"))
+    score = F.struct("has_model", "label", "margin", probability_of(F.col("probabilities"), F.col("label")).alias("confidence"),
+                     top["label"].alias("top_label"), top["probability"].alias("top_probability"), "margins", "probabilities")
+    return tickets.join(scored.select(id_col, score.alias(out)), id_col)
+
+
+def route_by_category(tickets: DataFrame, models: ModelSet, stage: str = config.STAGE_SUBCATEGORY,
+                      category_col: str = "category", id_col: str = "row_id", decimals: int = 4) -> DataFrame:
+    """Route tickets by ``category_col`` to the flat rule, the category's model, or abstention.
+
+    Adds subcategory, sub_confidence (null for flat rows), abstained and is_flat.
     """
-    sm = stage_models(models, stage)
-    index = sm.groups.select(F.col("model_group").alias("__route"), F.col("status").alias("__status"))
-    routed = rows.withColumn("__route", F.col(category_col)).join(broadcast_if_small(index), "__route", "left")
-    routed = routed.withColumn("model_group", F.when(F.col("__status") == "trained", F.col("__route")))
-    route_keys = routed.select(id_col, "model_group").where(F.col("model_group").isNotNull())
-    group_counts = counts.join(route_keys, id_col)
-    values = term_values(group_counts, sm.vocabulary, id_col)
-    scored = score_rows(routed, values, sm, id_col)
-    flat = F.col("__status") == "flat"
-    answers = F.col("has_model") & (F.col("__status") == "trained")
-    sub = (F.when(flat, F.col("__route")).when(answers, F.col("label")).otherwise(F.lit(config.ABSTAIN_LABEL)))
-    conf = (F.when(flat, F.lit(None).cast("double"))
-            .when(answers, F.round(probability_of(F.col("probabilities"), F.col("label")), decimals))
-            .otherwise(F.lit(0.0)))
-    return (scored.withColumn("subcategory", sub).withColumn("sub_confidence", conf)
-            .withColumn("is_flat", F.coalesce(flat, F.lit(False)))
-            .withColumn("abstained", ~F.coalesce(flat, F.lit(False)) & ~F.coalesce(answers, F.lit(False)))
-            .drop("__route", "__status", "model_group", "has_model", "label", "margin"))
+    index = models.stage(stage).groups.select(F.col("model_group").alias("__route"), F.col("status").alias("__status"))
+    routed = tickets.withColumn("__route", F.col(category_col)).join(broadcast_if_small(index), "__route", "left")
+    scored = score_stage(routed, models, stage, F.when(F.col("__status") == "trained", F.col("__route")), "__score", id_col=id_col)
+    flat = F.coalesce(F.col("__status") == "flat", F.lit(False))
+    answers = F.col("__score.has_model")
+    return scored.withColumns({
+        "subcategory": F.when(flat, F.col("__route")).when(answers, F.col("__score.label")).otherwise(F.lit(config.ABSTAIN_LABEL)),
+        "sub_confidence": F.when(~flat, F.when(answers, F.round("__score.confidence", decimals)).otherwise(F.lit(0.0))),
+        "is_flat": flat, "abstained": ~flat & ~answers,
+    }).drop("__route", "__status", "__score")
 
 
 def hinted_category(predicted: Column, predicted_conf: Column, hint: Column) -> tuple[Column, Column, Column]:
@@ -86,29 +89,23 @@ def hinted_category(predicted: Column, predicted_conf: Column, hint: Column) ->
 
 def score_cascade(tickets: DataFrame, models: ModelSet, id_col: str = "row_id",
                   hint_col: str | None = None, org_address: str = config.ORG_ADDRESS,
-                  keep: tuple[str, ...] = ()) -> DataFrame:
+                  keep: tuple[str, ...] = (), decimals: int = 4) -> DataFrame:
     """Classify every row through the cascade.
 
     Output: id, keep..., service, category, subcategory, confidences (map of 'service',
     'category' and, unless flat, 'subcategory'), abstained, is_flat, hinted.
     """
-    base_cols = [id_col, *keep] + ([hint_col] if hint_col else [])
-    rows = tickets.select(*base_cols).repartition(row_partitions(tickets.sparkSession), id_col)
-    counts = ticket_term_counts(tickets, org_address, id_col)
-    svc = score_global_stage(rows, counts, models, config.STAGE_SERVICE, id_col).select(
-        *base_cols, F.col("label").alias("service"), F.col("confidence").alias("service_confidence"))
-    cat = score_global_stage(svc, counts, models, config.STAGE_CATEGORY, id_col)
-    if hint_col:
-        category, cat_conf, hinted = hinted_category(F.col("label"), F.col("confidence"), F.col(hint_col))
-    else:
-        category, cat_conf, hinted = F.col("label"), F.col("confidence"), F.lit(False)
-    cat = cat.select(*base_cols, "service", "service_confidence", category.alias("category"),
-                     cat_conf.alias("category_confidence"), hinted.alias("hinted"))
-    sub = route_by_category(cat, counts, models, config.STAGE_SUBCATEGORY, "category", id_col)
-    confidences = F.when(
-        F.col("is_flat"),
-        F.create_map(F.lit("service"), F.col("service_confidence"), F.lit("category"), F.col("category_confidence")),
-    ).otherwise(F.create_map(F.lit("service"), F.col("service_confidence"), F.lit("category"),
-                             F.col("category_confidence"), F.lit("subcategory"), F.col("sub_confidence")))
-    return sub.select(id_col, *keep, "service", "category", "subcategory", confidences.alias("confidences"),
+    everything = F.lit(config.GLOBAL_GROUP)
+    rows = ticket_terms(tickets, (*keep, *([hint_col] if hint_col else [])), org_address, id_col)
+    rows = score_stage(rows, models, config.STAGE_SERVICE, everything, "__service", id_col=id_col)
+    rows = score_stage(rows, models, config.STAGE_CATEGORY, everything, "__category", id_col=id_col)
+    category, confidence, hinted = hinted_category(
+        F.col("__category.label"), F.round("__category.confidence", decimals), F.col(hint_col) if hint_col else F.lit(None).cast("string"))
+    kept = [F.struct(c).alias(f"__kept_{c}") for c in keep]
+    rows = rows.select(id_col, *kept, *TERM_COLUMNS, F.col("__service.label").alias("service"), F.round("__service.confidence", decimals).alias("__service_conf"),
+                       category.alias("category"), confidence.alias("__category_conf"), hinted.alias("hinted"))
+    sub = route_by_category(rows, models, config.STAGE_SUBCATEGORY, "category", id_col, decimals)
+    levels = [F.lit("service"), F.col("__service_conf"), F.lit("category"), F.col("__category_conf")]
+    confidences = F.when(F.col("is_flat"), F.create_map(*levels)).otherwise(F.create_map(*levels, F.lit("subcategory"), F.col("sub_confidence")))
+    return sub.select(id_col, *[F.col(f"__kept_{c}")[c].alias(c) for c in keep], "service", "category", "subcategory", confidences.alias("confidences"),
                       "abstained", "is_flat", "hinted")

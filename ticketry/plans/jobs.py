@@ -17,11 +17,8 @@ from ticketry import config
 from ticketry.functions.text import clean_text, combine_text, trim_ws
 from ticketry.operators import audit, evaluate, features, prepare, profile, split
 from ticketry.operators.decisions import resolve_tags as resolve_tag_table
-from ticketry.operators.linear import probability_of, score_rows, stage_models, term_values, top_probability
 from ticketry.operators.train import fit_platt
-from ticketry.plans.cascade import (
-    hinted_category, route_by_category, row_partitions, score_cascade, score_global_stage, ticket_term_counts,
-)
+from ticketry.plans.cascade import hinted_category, route_by_category, score_cascade, score_stage, ticket_terms
 from ticketry.session import materialize, new_run_dir, path_status, table_path
 from ticketry.plans.training import train_full_models, train_linear_stage
 from ticketry.sources.models import write_model_set
@@ -354,46 +351,35 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- stored-model scoring
 
-def _scored_stage(spark: SparkSession, data_dir: str, stage: str, rows: DataFrame | None = None) -> DataFrame:
-    t = rows if rows is not None else tickets(spark, data_dir)
-    counts = ticket_term_counts(t)
-    base = t.select("row_id", *[c for c in ("truth",) if c in t.columns]).repartition(row_partitions(spark), "row_id")
-    return score_global_stage(base, counts, models(spark, data_dir), stage)
+def _scored_stage(spark: SparkSession, data_dir: str, stage: str, rows: DataFrame | None = None, keep: tuple[str, ...] = (),
+                  calibrated: bool = True, detail: bool = False) -> DataFrame:
+    """(row_id, keep..., the fields of the score) by a global stage, for all tickets or for ``rows``."""
+    terms = ticket_terms(rows if rows is not None else tickets(spark, data_dir), keep)
+    return score_stage(terms, models(spark, data_dir), stage, F.lit(config.GLOBAL_GROUP), calibrated=calibrated, detail=detail).select("row_id", *keep, "score.*")
 
 
 def predict_linear(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored_stage(spark, data_dir, config.STAGE_CATEGORY).select("row_id", "label", "margin")
+    return _scored_stage(spark, data_dir, config.STAGE_CATEGORY, calibrated=False).select("row_id", "label", "margin")
 
 
 def predict_proba(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _scored_stage(spark, data_dir, config.STAGE_CATEGORY)
-    # explode_outer: a plain explode infers a size filter that the optimizer pushes below the
-    # projection, which would inline (and recompute) the per-row probability expressions.
-    exploded = scored.select("row_id", F.explode_outer("probabilities").alias("p")).where(F.col("p").isNotNull())
-    return exploded.select("row_id", "p.label", "p.probability")
+    return _scored_stage(spark, data_dir, config.STAGE_CATEGORY, detail=True).select("row_id", F.inline("probabilities"))
 
 
 def prediction_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scored_stage(spark, data_dir, config.STAGE_CATEGORY).select("row_id", "label", "confidence")
+    return _scored_stage(spark, data_dir, config.STAGE_CATEGORY).select("row_id", "label", F.round("confidence", 4).alias("confidence"))
 
 
 def margin_probability_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = _scored_stage(spark, data_dir, config.STAGE_CATEGORY)
-    top = top_probability(F.col("probabilities"))
-    both = scored.select(
-        "row_id", F.col("label").alias("margin_label"), top["label"].alias("probability_label"),
-        probability_of(F.col("probabilities"), F.col("label")).alias("margin_label_probability"),
-        top["probability"].alias("top_probability"),
-    )
-    # Staged first: a filter on derived columns would be pushed below the projection and
-    # inline the per-row probability expressions into the predicate.
-    both = _staged(both, "margin-vs-probability")
-    return both.where(F.col("margin_label") != F.col("probability_label"))
+    return scored.where(F.col("label") != F.col("top_label")).select(
+        "row_id", F.col("label").alias("margin_label"), F.col("top_label").alias("probability_label"),
+        F.col("confidence").alias("margin_label_probability"), "top_probability")
 
 
 def _truth_scored(spark: SparkSession, data_dir: str, rows: DataFrame, truth: str, stage: str) -> DataFrame:
     prepared = rows.withColumn("truth", F.col(truth))
-    return _scored_stage(spark, data_dir, stage, prepared).select("row_id", "truth", F.col("label").alias("pred"))
+    return _scored_stage(spark, data_dir, stage, prepared, ("truth",), calibrated=False).select("row_id", "truth", F.col("label").alias("pred"))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -431,9 +417,9 @@ def sender_slice_metrics(spark: SparkSession, data_dir: str, gap_threshold: floa
         .select("sender").withColumn("__multi", F.lit(True))
     test = rows.where("is_test").join(multi, "sender", "left").withColumn(
         "__multi", F.coalesce("__multi", F.lit(False)))
-    scored = _scored_stage(spark, data_dir, config.STAGE_CATEGORY,
-                           test.withColumn("truth", F.col("category"))).select("row_id", "truth", F.col("label").alias("pred"))
-    scored = scored.join(test.select("row_id", "__multi"), "row_id")
+    # Written first: two reports read it.
+    scored = _staged(_scored_stage(spark, data_dir, config.STAGE_CATEGORY, test, ("category", "__multi"), calibrated=False).select(
+        F.col("category").alias("truth"), F.col("label").alias("pred"), "__multi"), "sender-slice")
     all_m = evaluate.metrics(scored).select(F.col("rows").alias("all_rows"), F.col("macro_f1").alias("all_macro_f1"))
     slice_m = evaluate.metrics(scored.where("__multi")).select(
         F.col("rows").alias("slice_rows"), F.col("macro_f1").alias("slice_macro_f1"))
@@ -474,24 +460,22 @@ def model_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- routing and the cascade
 
-def _by_group(rows: DataFrame, counts: DataFrame, m: ModelSet, stage: str, group_col: str) -> DataFrame:
-    """Score rows with the model of the group named in ``group_col`` (null or unknown: no model)."""
-    sm = stage_models(m, stage)
-    routed = rows.withColumn("model_group", F.col(group_col))
-    keys = routed.select("row_id", "model_group").where(F.col("model_group").isNotNull())
-    values = term_values(counts.join(keys, "row_id"), sm.vocabulary)
-    scored = score_rows(routed, values, sm)
-    excluded = sm.groups.select("model_group", "excluded_labels")
-    return scored.join(excluded, "model_group", "left").withColumn(
-        "excluded_labels", F.coalesce("excluded_labels", F.array().cast("array<string>")))
+def _by_category(spark: SparkSession, data_dir: str, rows: DataFrame, stage: str, category: str, keep: tuple[str, ...]) -> DataFrame:
+    """Score ``rows`` of ``ticket_terms`` by the model of the group named in ``category``; without those that have none.
+
+    Rows whose subcategory the group's model left out for lack of support go as well.
+    """
+    m = models(spark, data_dir)
+    excluded = m.stage(stage).groups.select(F.col("model_group").alias(category), "excluded_labels")
+    scored = score_stage(rows, m, stage, F.col(category), detail=True).join(F.broadcast(excluded), category, "left")
+    left_out = F.coalesce(F.array_contains("excluded_labels", F.col("subcategory")), F.lit(False))
+    return scored.where(F.col("score.has_model") & ~left_out).select("row_id", *keep, "score.*")
 
 
 def route_subcategory(spark: SparkSession, data_dir: str) -> DataFrame:
     t = tickets(spark, data_dir).where(F.col("category").isNotNull())
     t = t.withColumn("category", trim_ws(F.col("category")))
-    counts = ticket_term_counts(t)
-    rows = t.select("row_id", "category").repartition(row_partitions(spark), "row_id")
-    routed = route_by_category(rows, counts, models(spark, data_dir))
+    routed = route_by_category(ticket_terms(t, ("category",)), models(spark, data_dir))
     return routed.select("row_id", "subcategory", F.col("sub_confidence").alias("confidence"), "abstained", "is_flat")
 
 
@@ -531,10 +515,8 @@ def parse_requests(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def apply_category_hint(spark: SparkSession, data_dir: str) -> DataFrame:
     reqs = distinct_valid_requests(parse_request_bodies(spark.read.parquet(table_path(data_dir, "requests"))))
     reqs = reqs.withColumnRenamed("request_id", "row_id")
-    counts = ticket_term_counts(reqs)
-    base = reqs.select("row_id", "category_hint").repartition(row_partitions(spark), "row_id")
-    scored = score_global_stage(base, counts, models(spark, data_dir), config.STAGE_CATEGORY)
-    category, conf, hinted = hinted_category(F.col("label"), F.col("confidence"), F.col("category_hint"))
+    scored = _scored_stage(spark, data_dir, config.STAGE_CATEGORY, reqs, ("category_hint",))
+    category, conf, hinted = hinted_category(F.col("label"), F.round("confidence", 4), F.col("category_hint"))
     return scored.select(F.col("row_id").alias("request_id"), category.alias("category"),
                          conf.alias("category_confidence"), hinted.alias("hinted"))
 
@@ -544,20 +526,14 @@ def apply_category_hint(spark: SparkSession, data_dir: str) -> DataFrame:
 def confidence_rows(spark: SparkSession, data_dir: str, stage: str = config.STAGE_SUBCATEGORY,
                     threshold: float = config.ABSTAIN_THRESHOLD, decimals: int = 4) -> DataFrame:
     """Per true-routed ticket: prediction by top calibrated probability, abstaining under the threshold."""
-    rows = _after_drops(spark, data_dir)
-    counts = ticket_term_counts(rows)
-    base = rows.select("row_id", "category", "subcategory").repartition(row_partitions(spark), "row_id")
-    scored = _by_group(base, counts, models(spark, data_dir), stage, "category")
-    scored = scored.where(F.col("has_model") & ~F.array_contains("excluded_labels", F.col("subcategory")))
-    top = top_probability(F.col("probabilities"))
-    pred = F.when(F.coalesce(top["probability"], F.lit(0.0)) < threshold, F.lit(config.ABSTAIN_LABEL)) \
-        .otherwise(top["label"])
-    in_model = F.exists(F.col("margins"), lambda m: m["label"] == F.col("subcategory"))
+    rows = ticket_terms(_after_drops(spark, data_dir), ("category", "subcategory"))
+    scored = _by_category(spark, data_dir, rows, stage, "category", ("category", "subcategory"))
+    confidence = F.coalesce("top_probability", F.lit(0.0))
+    pred = F.when(confidence < threshold, F.lit(config.ABSTAIN_LABEL)).otherwise(F.col("top_label"))
     return scored.select(
         "row_id", "category", F.col("subcategory").alias("true_subcat"), pred.alias("pred_subcat"),
-        F.round(F.coalesce(top["probability"], F.lit(0.0)), decimals).alias("confidence"),
-        (F.coalesce(top["probability"], F.lit(0.0)) < threshold).alias("abstained"),
-        (pred == F.col("subcategory")).alias("correct"), in_model.alias("in_model"))
+        F.round(confidence, decimals).alias("confidence"), (confidence < threshold).alias("abstained"),
+        (pred == F.col("subcategory")).alias("correct"), F.array_contains("margins.label", F.col("subcategory")).alias("in_model"))
 
 
 def _stored_confidence_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -603,15 +579,10 @@ def evaluate_true_routed(spark: SparkSession, data_dir: str, stage: str = config
 
 def evaluate_end_to_end(spark: SparkSession, data_dir: str, stage: str = config.STAGE_SUBCATEGORY) -> DataFrame:
     rows = _after_drops(spark, data_dir)
-    m = models(spark, data_dir)
-    counts = ticket_term_counts(rows)
-    base = rows.select("row_id", "subcategory").repartition(row_partitions(spark), "row_id")
-    cat = score_global_stage(base, counts, m, config.STAGE_CATEGORY).select(
-        "row_id", "subcategory", F.col("label").alias("pred_category"))
-    scored = _by_group(cat, counts, m, stage, "pred_category")
+    cat = score_stage(ticket_terms(rows, ("subcategory",)), models(spark, data_dir), config.STAGE_CATEGORY, F.lit(config.GLOBAL_GROUP), "__category", calibrated=False)
+    scored = _by_category(spark, data_dir, cat.withColumn("pred_category", F.col("__category.label")), stage, "pred_category", ("subcategory",))
     total = rows.agg(F.count(F.lit(1)).alias("rows_total"))
-    kept = scored.where(F.col("has_model") & ~F.array_contains("excluded_labels", F.col("subcategory")))
-    pairs = kept.select(F.col("subcategory").alias("truth"), top_probability(F.col("probabilities"))["label"].alias("pred"))
+    pairs = _staged(scored.select(F.col("subcategory").alias("truth"), F.col("top_label").alias("pred")), "end-to-end")
     m_all = evaluate.metrics(pairs)
     one = spark.range(1).select(F.lit(1).alias("__one"))
     out = one.join(total.withColumn("__one", F.lit(1)), "__one", "left").join(
@@ -693,10 +664,8 @@ def train_subcategory_models(spark: SparkSession, data_dir: str, out_dir: str |
 def fit_platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sigmoid parameters mapping the stored service model's margins to probabilities."""
     rows = prepare_service_set(spark, data_dir).withColumn("truth", F.col("service"))
-    scored = _scored_stage(spark, data_dir, config.STAGE_SERVICE, rows)
-    margins = scored.select("truth", F.explode("margins").alias("m")).select(
-        F.col("m.label").alias("label"), F.col("m.margin").alias("margin"),
-        (F.col("m.label") == F.col("truth")).alias("positive"))
+    scored = _scored_stage(spark, data_dir, config.STAGE_SERVICE, rows, ("truth",), calibrated=False, detail=True)
+    margins = _staged(scored.select("truth", F.inline("margins")).select("label", "margin", (F.col("label") == F.col("truth")).alias("positive")), "margins")
     return fit_platt(margins, ["label"]).select("label", "rows", "platt_a", "platt_b")
 
 
