@@ -8,6 +8,7 @@ Macro F1 averages over the union of true and predicted labels; a zero denominato
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +56,22 @@ def metrics(pairs: DataFrame, truth: str = "truth", pred: str = "pred", groups:
     )
 
 
+def cascade_levels(scored: DataFrame) -> DataFrame:
+    """(level, rows, answered, accuracy, macro_f1) for scored tickets with ``true_service``, ``true_category`` and ``true_subcategory``.
+
+    The last level, ``full_path``, asks for all three; an abstained ticket is wrong there and for the subcategory.
+    """
+    levels = ("service", "category", "subcategory")
+    right = ~F.col("abstained")
+    for level in levels:
+        right &= F.col(level) == F.col(f"true_{level}")
+    totals = scored.agg(F.count(F.lit(1)).alias("rows"), F.count_if(~F.col("abstained")).alias("answered"), F.avg(right.cast("double")).alias("accuracy"))
+    rows = [metrics(scored, f"true_{level}", level).join(F.broadcast(totals.select("answered"))).select(
+        F.lit(level).alias("level"), "rows", F.col("answered" if level == "subcategory" else "rows").alias("answered"), "accuracy", "macro_f1") for level in levels]
+    rows.append(totals.select(F.lit("full_path").alias("level"), "rows", "answered", "accuracy", F.lit(None).cast("double").alias("macro_f1")))
+    return reduce(DataFrame.unionByName, rows)
+
+
 def classification_report(pairs: DataFrame, truth: str = "truth", pred: str = "pred") -> DataFrame:
     """Per label precision, recall, f1 and support, plus 'macro avg' and 'weighted avg' rows."""
     labels = per_label(confusion_counts(pairs, truth, pred))

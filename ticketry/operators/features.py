@@ -12,14 +12,19 @@ first, so only terms at or above it are ranked.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketry import config
 from ticketry.functions.text import clean_text, with_term_counts
+from ticketry.session import materialize
 
-FIELD_ORDER = {name: i for i, name in enumerate(config.FIELDS)}
+#: Dictionary entries that stand for all senders and context values without an entry of their own.
+OTHER_SENDER, UNKNOWN_CONTEXT = "__other__", "__unknown__"
+CODED_FIELDS = ("sender", "service", "category")
 
 
 def _join_on(df: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -154,86 +159,104 @@ def class_weights(df: DataFrame, label: str, groups: Sequence[str] = ()) -> Data
     )
 
 
+def _codes(values: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """(groups..., value, code): each distinct value's 0-based position in code-point order."""
+    order = Window.partitionBy(*groups) if groups else Window.partitionBy()
+    return values.distinct().withColumn("code", (F.row_number().over(order.orderBy("value")) - 1).cast("int"))
+
+
+def _with_spare(values: DataFrame, fit_rows: DataFrame, groups: Sequence[str], spare: str) -> DataFrame:
+    """``values`` and, in every group, the value that stands for all others."""
+    groups_seen = fit_rows.select(*groups).distinct() if groups else fit_rows.sparkSession.range(1).select()
+    return values.unionByName(groups_seen.withColumn("value", F.lit(spare)))
+
+
+def sender_codes(fit_rows: DataFrame, top_n: int = config.TOP_SENDERS, groups: Sequence[str] = ()) -> DataFrame:
+    """(groups..., value, code) of the ``top_n`` most frequent senders and '__other__'; a null sender counts as ''."""
+    g = list(groups)
+    counts = fit_rows.groupBy(*g, F.coalesce("sender", F.lit("")).alias("value")).agg(F.count(F.lit(1)).alias("__c"))
+    order = (Window.partitionBy(*g) if g else Window.partitionBy()).orderBy(F.desc("__c"), F.asc("value"))
+    kept = counts.withColumn("__r", F.row_number().over(order)).where(F.col("__r") <= top_n).select(*g, "value")
+    return _codes(_with_spare(kept, fit_rows, g, OTHER_SENDER), g)
+
+
+def context_codes(fit_rows: DataFrame, column: str, groups: Sequence[str] = ()) -> DataFrame:
+    """(groups..., value, code) of a column's distinct non-null values and '__unknown__'."""
+    g = list(groups)
+    values = fit_rows.where(F.col(column).isNotNull()).select(*g, F.col(column).alias("value"))
+    return _codes(_with_spare(values, fit_rows, g, UNKNOWN_CONTEXT), g)
+
+
+def _encoded(rows: DataFrame, value: Column, codes: DataFrame, groups: Sequence[str], spare: str, out: str) -> DataFrame:
+    """``rows`` with ``out``, the code of ``value`` or else of ``spare``, and ``<out>_value``, the one of both that was taken."""
+    g = list(groups)
+    found = rows.withColumn("__value", value).join(codes.select(*g, F.col("value").alias("__value"), F.col("code").alias("__code")), [*g, "__value"], "left")
+    found = _join_on(found, codes.where(F.col("value") == spare).select(*g, F.col("code").alias("__spare")), g)
+    return found.withColumns({out: F.coalesce("__code", "__spare").cast("int"),
+                              f"{out}_value": F.when(F.col("__code").isNotNull(), F.col("__value")).otherwise(F.lit(spare))}).drop("__value", "__code", "__spare")
+
+
 def encode_top_senders(fit_rows: DataFrame, apply_rows: DataFrame, top_n: int = config.TOP_SENDERS,
                        groups: Sequence[str] = (), id_col: str = "row_id") -> DataFrame:
-    """Ordinal sender code: the top_n senders keep a code, the rest share '__other__'.
-
-    A null sender counts as ''. The dictionary (kept values plus '__other__') is sorted in
-    code-point order. Returns (groups..., id, sender_value, code) for ``apply_rows``.
-    """
+    """(groups..., id, sender_value, code) for ``apply_rows``, by ``sender_codes`` of ``fit_rows``."""
     g = list(groups)
-    value = F.coalesce(F.col("sender"), F.lit(""))
-    counts = fit_rows.groupBy(*g, value.alias("__s")).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.partitionBy(*g).orderBy(F.desc("__c"), F.asc("__s")) if g else \
-        Window.orderBy(F.desc("__c"), F.asc("__s"))
-    kept = counts.withColumn("__r", F.row_number().over(w)).where(F.col("__r") <= top_n).select(*g, "__s")
-    other = fit_rows.select(*g).distinct().withColumn("__s", F.lit("__other__")) if g else \
-        fit_rows.sparkSession.createDataFrame([("__other__",)], "__s string")
-    dictionary = kept.unionByName(other).distinct()
-    wd = Window.partitionBy(*g).orderBy("__s") if g else Window.orderBy("__s")
-    dictionary = dictionary.withColumn("code", (F.row_number().over(wd) - 1).cast("int"))
-    applied = apply_rows.select(*g, id_col, value.alias("__raw"))
-    applied = applied.join(dictionary.withColumnRenamed("__s", "__raw"), [*g, "__raw"], "left")
-    applied = applied.withColumn("sender_value", F.when(F.col("code").isNotNull(), F.col("__raw"))
-                                 .otherwise(F.lit("__other__")))
-    other_code = dictionary.where(F.col("__s") == "__other__").select(*g, F.col("code").alias("__other_code"))
-    applied = _join_on(applied, other_code, g)
-    return applied.select(*g, id_col, "sender_value",
-                          F.coalesce(F.col("code"), F.col("__other_code")).cast("int").alias("code"))
+    found = _encoded(apply_rows.select(*g, id_col, "sender"), F.coalesce("sender", F.lit("")), sender_codes(fit_rows, top_n, g), g, OTHER_SENDER, "code")
+    return found.select(*g, id_col, F.col("code_value").alias("sender_value"), "code")
 
 
 def encode_context(fit_rows: DataFrame, apply_rows: DataFrame, columns: Sequence[str] = ("service", "category"),
                    groups: Sequence[str] = (), id_col: str = "row_id") -> DataFrame:
-    """Ordinal codes per column: distinct non-null values plus '__unknown__', sorted.
+    """(groups..., id, <column>_code...) for ``apply_rows``, by ``context_codes`` of ``fit_rows``.
 
-    Null and unseen values map to '__unknown__'. Returns (groups..., id, <col>_code...).
+    Null and unseen values map to '__unknown__'.
     """
     g = list(groups)
     out = apply_rows.select(*g, id_col, *columns)
     for c in columns:
-        values = fit_rows.where(F.col(c).isNotNull()).select(*g, F.col(c).alias("__v")).distinct()
-        unknown = fit_rows.select(*g).distinct().withColumn("__v", F.lit("__unknown__")) if g else \
-            fit_rows.sparkSession.createDataFrame([("__unknown__",)], "__v string")
-        dictionary = values.unionByName(unknown).distinct()
-        wd = Window.partitionBy(*g).orderBy("__v") if g else Window.orderBy("__v")
-        dictionary = dictionary.withColumn("__code", (F.row_number().over(wd) - 1).cast("int"))
-        unk = dictionary.where(F.col("__v") == "__unknown__").select(*g, F.col("__code").alias("__unk"))
-        out = out.join(dictionary.withColumnRenamed("__v", c), [*g, c], "left")
-        out = _join_on(out, unk, g)
-        out = out.withColumn(f"{c}_code", F.coalesce(F.col("__code"), F.col("__unk"))).drop("__code", "__unk")
+        out = _encoded(out, F.col(c), context_codes(fit_rows, c, g), g, UNKNOWN_CONTEXT, f"{c}_code")
     return out.select(*g, id_col, *[f"{c}_code" for c in columns])
 
 
+class CombinedFeatures(NamedTuple):
+    """Features per row, the vocabulary size V of each group, and what a stored model needs to make them again."""
+    features: DataFrame
+    widths: DataFrame
+    vocabulary: DataFrame
+    encoders: DataFrame
+
+
 def combined_features(rows: DataFrame, is_train: Column, group: str = "category",
                       cap: int = config.COMBINED_VOCAB_CAP, min_df_rows: int = config.COMBINED_MIN_DF_ROWS,
-                      top_senders: int = config.TOP_SENDERS, id_col: str = "row_id") -> tuple[DataFrame, DataFrame]:
+                      top_senders: int = config.TOP_SENDERS, id_col: str = "row_id") -> CombinedFeatures:
     """Per-group features of the full subcategory models.
 
     One TF-IDF over ``text`` (cap terms; a term needs 1 document under ``min_df_rows`` training
     rows, else 2), then the sender code at index V, service and category codes at V+1 and V+2.
-    Returns (features (group, id, feature_index, value) without zeros, widths (group, V)).
+    Features are (group, id, feature_index, value) without zeros.
     """
     marked = rows.withColumn("__train", is_train)
     train = marked.where("__train")
     counts = term_counts(marked, F.col("text"), [group, id_col, "__train"]).withColumn("field", F.lit("text"))
     train_rows = train.select(group, id_col)
     min_df = F.when(F.col("__n") < min_df_rows, F.lit(1)).otherwise(F.lit(2))
-    vocab = fit_vocabulary(counts.where("__train"), train_rows, cap, [group], min_df=min_df)
+    vocab = materialize(fit_vocabulary(counts.where("__train"), train_rows, cap, [group], min_df=min_df), rows.sparkSession, "combined-vocabulary")
     text_feats = tfidf(counts.drop("__train"), vocab, [group], id_col).select(
         group, id_col, F.col("term_index").alias("feature_index"), "value")
     widths = vocab.groupBy(group).agg(F.count(F.lit(1)).alias("vocab_size"))
     all_groups = rows.select(group).distinct()
     widths = all_groups.join(widths, group, "left").select(
         group, F.coalesce("vocab_size", F.lit(0)).cast("long").alias("vocab_size"))
-    # Encoders are fitted per group; the group key gets its own name because the category
-    # itself is one of the encoded columns.
+    # The group key gets its own name, because the category itself is one of the encoded columns.
     keyed_train = train.withColumn("__group", F.col(group))
-    keyed_all = marked.withColumn("__group", F.col(group))
-    senders = encode_top_senders(keyed_train, keyed_all, top_senders, ["__group"], id_col)
-    context = encode_context(keyed_train, keyed_all, ("service", "category"), ["__group"], id_col)
-    senders = senders.withColumnRenamed("__group", group)
-    context = context.withColumnRenamed("__group", group)
-    codes = senders.join(context, [group, id_col]).join(widths, group)
+    dictionaries = [sender_codes(keyed_train, top_senders, ["__group"]), *[context_codes(keyed_train, c, ["__group"]) for c in CODED_FIELDS[1:]]]
+    encoders = reduce(DataFrame.unionByName, [d.withColumn("field", F.lit(name)) for name, d in zip(CODED_FIELDS, dictionaries)])
+    encoders = materialize(encoders.withColumnRenamed("__group", group), rows.sparkSession, "combined-encoders")
+    codes = marked.select(F.col(group).alias("__group"), id_col, *CODED_FIELDS)
+    for name in CODED_FIELDS:
+        own = encoders.where(F.col("field") == name).select(F.col(group).alias("__group"), "value", "code")
+        value, spare = (F.coalesce(name, F.lit("")), OTHER_SENDER) if name == "sender" else (F.col(name), UNKNOWN_CONTEXT)
+        codes = _encoded(codes, value, own, ["__group"], spare, f"{name}_code")
+    codes = codes.select(F.col("__group").alias(group), id_col, F.col("sender_code").alias("code"), "service_code", "category_code").join(widths, group)
     code_feats = codes.select(group, id_col, F.explode(F.array(
         F.struct((F.col("vocab_size")).cast("int").alias("feature_index"), F.col("code").cast("double").alias("value")),
         F.struct((F.col("vocab_size") + 1).cast("int").alias("feature_index"),
@@ -242,7 +265,7 @@ def combined_features(rows: DataFrame, is_train: Column, group: str = "category"
                  F.col("category_code").cast("double").alias("value")),
     )).alias("__c")).select(group, id_col, "__c.feature_index", "__c.value")
     feats = text_feats.unionByName(code_feats).where(F.col("value") != 0)
-    return feats, widths
+    return CombinedFeatures(feats, widths, vocab.select(group, "term", "term_index", "idf"), encoders.select(group, "field", "value", "code"))
 
 
 def feature_checks(rows: DataFrame, is_train: Column, widths: DataFrame, group: str = "category",

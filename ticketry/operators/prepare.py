@@ -110,8 +110,12 @@ def prepare_category_set(tickets: DataFrame, resolved: DataFrame,
                          org_address: str = config.ORG_ADDRESS,
                          test_fraction: float = config.TEST_FRACTION) -> DataFrame:
     """Labelled tickets without TRASHBIN categories and noise labels, classes of 5+ rows."""
-    df = drop_noise_labels(drop_trashbin(prepare_all(tickets, org_address), resolved))
-    return drop_rare_classes(df, "category", min_class_rows(test_fraction))
+    return category_rows(prepare_all(tickets, org_address), resolved, test_fraction)
+
+
+def category_rows(prepared: DataFrame, resolved: DataFrame, test_fraction: float = config.TEST_FRACTION) -> DataFrame:
+    """The rows of ``prepare_all`` that the category model learns from."""
+    return drop_rare_classes(drop_noise_labels(drop_trashbin(prepared, resolved)), "category", min_class_rows(test_fraction))
 
 
 def annotate_subcategory_rules(df: DataFrame, resolved: DataFrame,
@@ -169,7 +173,12 @@ def prepare_subcategory_set(tickets: DataFrame, resolved: DataFrame,
                             floor: int = config.SUBCATEGORY_FLOOR,
                             org_address: str = config.ORG_ADDRESS) -> DataFrame:
     """Rows the per-category subcategory models train on."""
-    annotated = annotate_subcategory_rules(prepare_all(tickets, org_address), resolved, floor)
+    return subcategory_rows(prepare_all(tickets, org_address), resolved, floor)
+
+
+def subcategory_rows(prepared: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
+    """The rows of ``prepare_all`` that the subcategory models learn from."""
+    annotated = annotate_subcategory_rules(prepared, resolved, floor)
     return annotated.where(F.col("rule").isNull()).select(*PREPARED_COLUMNS)
 
 

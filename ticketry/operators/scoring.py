@@ -8,6 +8,7 @@ margins and probabilities mean, and for models of any size.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from itertools import chain, repeat
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ticketry import config
 from ticketry.functions.text import with_term_counts
-from ticketry.operators.features import field_columns
+from ticketry.operators.features import CODED_FIELDS, OTHER_SENDER, UNKNOWN_CONTEXT
 from ticketry.session import ship_package
 from ticketry.sources.models import ModelSet
 
@@ -38,9 +39,9 @@ def term_column(field: str) -> str:
     return f"{field}_terms"
 
 
-def with_terms(tickets: DataFrame, org_address: str = config.ORG_ADDRESS) -> DataFrame:
-    """``tickets`` with the term counts of each model field: ``sender_terms``, ``subject_terms`` and ``symptom_terms``."""
-    for field, text in field_columns(org_address).items():
+def with_terms(tickets: DataFrame, fields: Mapping[str, Column]) -> DataFrame:
+    """``tickets`` with the term counts of each text in ``fields``, in a column ``<field>_terms``."""
+    for field, text in fields.items():
         tickets = with_term_counts(tickets, text, term_column(field))
     return tickets
 
@@ -146,7 +147,7 @@ def _models_by_group(models: ModelSet, stage: str, calibrated: bool) -> dict[str
     return {group: GroupModel(parts[0].get(group, frames[0][:0]), parts[1].get(group, frames[1][:0]), classes) for group, classes in parts[2].items()}
 
 
-def stage_scorer(models: ModelSet, stage: str, calibrated: bool = True, detail: bool = False):
+def stage_scorer(models: ModelSet, stage: str, calibrated: bool = True, detail: bool = False) -> Callable[[Column], Column] | None:
     """A function from a group column to a ticket's score by that group's model, or None if the models are too large.
 
     The tickets need the columns of ``with_terms``. Without ``calibrated``, only labels and margins are computed; with
@@ -160,24 +161,32 @@ def stage_scorer(models: ModelSet, stage: str, calibrated: bool = True, detail:
     shared = spark.sparkContext.broadcast(by_group)
 
     def score(groups: pa.Array, *terms: pa.Array) -> pa.Array:
-        names = groups.to_pylist()
-        lists = {}
-        for field, own in zip(config.FIELDS, terms):
-            flat = own.flatten()
-            lists[field] = own.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), flat.field("term").to_pylist(), flat.field("count").to_numpy(zero_copy_only=False)
-        results, places = [], []
-        for group in dict.fromkeys(names):
-            rows = np.fromiter((n for n, name in enumerate(names) if name == group), np.int64)
-            results.append(score_group(shared.value.get(group), {f: _of_rows(*own, rows, len(names)) for f, own in lists.items()}, len(rows), detail))
-            places.append(rows)
-        if not results:
-            return pa.array([], _SCORE)
-        return pa.concat_arrays(results).take(pa.array(np.argsort(np.concatenate(places))))
+        lists = {field: _flat(own) for field, own in zip(config.FIELDS, terms)}
+        return _by_group(groups, _SCORE, lambda group, rows: score_group(
+            shared.value.get(group), {f: _of_rows(*own, rows, len(groups)) for f, own in lists.items()}, len(rows), detail))
 
     udf = F.arrow_udf(score, SCORE).asNondeterministic()  # so that filters on a score do not compute it again
     return lambda group: udf(group, *[F.col(term_column(field)) for field in config.FIELDS])
 
 
+def _by_group(groups: pa.Array, kind: pa.DataType, score: Callable[[str | None, np.ndarray], pa.Array]) -> pa.Array:
+    """The results of ``score`` for each group and the numbers of its rows, in the order of all rows."""
+    rows: dict[str | None, list[int]] = {}
+    for n, name in enumerate(groups.to_pylist()):
+        rows.setdefault(name, []).append(n)
+    if not rows:
+        return pa.array([], kind)
+    places = [np.array(own) for own in rows.values()]
+    return pa.concat_arrays([score(group, own) for group, own in zip(rows, places)]).take(pa.array(np.argsort(np.concatenate(places))))
+
+
+def _flat(terms: pa.Array) -> tuple[np.ndarray, list[str], np.ndarray]:
+    """How many terms each ticket has, and the terms and counts of all tickets in a row."""
+    flat = terms.flatten()
+    return (terms.value_lengths().fill_null(0).to_numpy(zero_copy_only=False), flat.field("term").to_pylist(),
+            flat.field("count").to_numpy(zero_copy_only=False))
+
+
 def _of_rows(sizes: np.ndarray, terms: list[str], counts: np.ndarray, rows: np.ndarray, n: int) -> tuple[np.ndarray, list[str], np.ndarray]:
     """The terms of some tickets: which of them each belongs to, the terms and their counts."""
     if len(rows) == n:
@@ -186,3 +195,64 @@ def _of_rows(sizes: np.ndarray, terms: list[str], counts: np.ndarray, rows: np.n
     own = [slice(starts[row], starts[row] + sizes[row]) for row in rows]
     picked = np.concatenate([counts[part] for part in own]) if own else counts[:0]
     return np.repeat(np.arange(len(rows)), sizes[rows]), list(chain.from_iterable(terms[part] for part in own)), picked
+
+
+FULL_SCORE = "struct<has_model:boolean,label:string,probability:double>"
+_FULL_SCORE = pa.struct([("has_model", pa.bool_()), ("label", pa.string()), ("probability", pa.float64())])
+
+
+class FullModel:
+    """A model on the combined text of a ticket and codes for its sender, service and category."""
+
+    def __init__(self, vocabulary: pd.DataFrame, encoders: pd.DataFrame, weights: pd.DataFrame, classes: pd.DataFrame):
+        one = {"fold": config.FINAL_FOLD}
+        text = weights["field"] == "text"
+        self.text = GroupModel(vocabulary.assign(field="text"), weights[text].assign(**one), classes.assign(**one, platt_a=None, platt_b=None))
+        self.codes = {field: dict(zip(own["value"], own["code"])) for field, own in encoders.groupby("field")}
+        place = {label: n for n, label in enumerate(self.text.labels)}
+        self.weights = {field: np.zeros(len(place)) for field in CODED_FIELDS}
+        for row in weights[~text].itertuples():
+            self.weights[row.field][place[row.label]] = row.weight
+
+    def score(self, terms: tuple, values: dict[str, list[str | None]], n: int) -> pa.Array:
+        """The label of the highest margin (ties to the smaller one) and its probability, for ``n`` tickets."""
+        margins = self.text.margins({"text": terms}, n)
+        for field, own in values.items():
+            codes, spare = self.codes.get(field, {}), OTHER_SENDER if field == "sender" else UNKNOWN_CONTEXT
+            found = np.array([codes.get("" if value is None and field == "sender" else value, codes.get(spare, 0)) for value in own], np.float64)
+            margins += found[:, None] * self.weights[field]
+        best = margins.argmax(1)
+        chance = 1 / np.exp(margins - margins.max(1, keepdims=True)).sum(1)
+        return pa.StructArray.from_arrays([pa.array(np.ones(n, bool)), pa.array([self.text.labels[i] for i in best], pa.string()), pa.array(chance)], fields=list(_FULL_SCORE))
+
+
+def full_scorer(tables: Mapping[str, DataFrame]) -> Callable[..., Column]:
+    """A function from group, sender, service and category columns to a ticket's score by the group's full model.
+
+    ``tables`` are full_vocabulary, full_encoders, full_weights and full_classes. The tickets need a column ``text_terms``.
+    """
+    frames = {}
+    for name, table in tables.items():
+        frames[name] = table.dropDuplicates().limit(MAX_WEIGHTS + 1).toPandas()
+        if len(frames[name]) > MAX_WEIGHTS:
+            raise ValueError(f"{name} has over {MAX_WEIGHTS} rows, too many to send to all tasks")
+    order = ("full_vocabulary", "full_encoders", "full_weights", "full_classes")
+    parts = [dict(list(frames[name].groupby("model_group"))) for name in order]
+    models = {group: FullModel(*[part.get(group, frames[name][:0]) for part, name in zip(parts, order)]) for group in parts[-1]}
+    spark = tables["full_classes"].sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(models)
+
+    def score(groups: pa.Array, terms: pa.Array, *coded: pa.Array) -> pa.Array:
+        flat, values = _flat(terms), {field: own.to_pylist() for field, own in zip(CODED_FIELDS, coded)}
+
+        def of_group(group: str | None, rows: np.ndarray) -> pa.Array:
+            model = shared.value.get(group)
+            if model is None:
+                return pa.array([{"has_model": False}] * len(rows), _FULL_SCORE)
+            return model.score(_of_rows(*flat, rows, len(groups)), {field: [own[n] for n in rows] for field, own in values.items()}, len(rows))
+
+        return _by_group(groups, _FULL_SCORE, of_group)
+
+    udf = F.arrow_udf(score, FULL_SCORE).asNondeterministic()
+    return lambda group, sender, service, category: udf(group, F.col("text_terms"), sender, service, category)

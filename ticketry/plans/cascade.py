@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketry import config
+from ticketry.operators.features import field_columns
 from ticketry.operators.linear import probability_of, score_rows, stage_models, term_values, top_probability
 from ticketry.operators.scoring import stage_scorer, term_column, with_terms
 from ticketry.session import broadcast_if_small, materialize
@@ -27,15 +28,19 @@ def row_partitions(spark) -> int:
 
 
 def ticket_terms(tickets: DataFrame, keep: tuple[str, ...] = (), org_address: str = config.ORG_ADDRESS,
-                 id_col: str = "row_id") -> DataFrame:
+                 id_col: str = "row_id", combined: bool = False) -> DataFrame:
     """(id, keep..., term counts of each field): what all stages need of a ticket.
 
-    Tickets are dealt out by id before cleaning, as an export may have few splits.
+    ``combined`` adds ``text_terms``, the counts of the cleaned subject and symptom as one text. Tickets are dealt
+    out by id before cleaning, as an export may have few splits.
     """
-    narrow = tickets.select(id_col, *keep, *[F.col(c).alias(f"__{c}") for c in config.FIELDS]).repartition(
+    spread = tickets.select(id_col, F.struct(*dict.fromkeys([*keep, id_col])).alias("__kept"), *config.FIELDS).repartition(
         row_partitions(tickets.sparkSession), id_col)
-    texts = narrow.select(id_col, *[F.struct(c).alias(f"__kept_{c}") for c in keep], *[F.col(f"__{c}").alias(c) for c in config.FIELDS])
-    return with_terms(texts, org_address).select(id_col, *[F.col(f"__kept_{c}")[c].alias(c) for c in keep], *TERM_COLUMNS)
+    cleaned = spread.select(id_col, "__kept", *[text.alias(field) for field, text in field_columns(org_address).items()])
+    fields = {field: F.col(field) for field in config.FIELDS}
+    if combined:
+        fields["text"] = F.trim(F.concat_ws(" ", "subject", "symptom"))
+    return with_terms(cleaned, fields).select(id_col, *[F.col(f"__kept.{c}").alias(c) for c in keep], *map(term_column, fields))
 
 
 def score_stage(tickets: DataFrame, models: ModelSet, stage: str, group: Column, out: str = "score",
@@ -95,8 +100,14 @@ def score_cascade(tickets: DataFrame, models: ModelSet, id_col: str = "row_id",
     Output: id, keep..., service, category, subcategory, confidences (map of 'service',
     'category' and, unless flat, 'subcategory'), abstained, is_flat, hinted.
     """
-    everything = F.lit(config.GLOBAL_GROUP)
     rows = ticket_terms(tickets, (*keep, *([hint_col] if hint_col else [])), org_address, id_col)
+    return score_terms(rows, models, id_col, hint_col, keep, decimals)
+
+
+def score_terms(rows: DataFrame, models: ModelSet, id_col: str = "row_id", hint_col: str | None = None,
+                keep: tuple[str, ...] = (), decimals: int = 4) -> DataFrame:
+    """``score_cascade`` for rows of ``ticket_terms``."""
+    everything = F.lit(config.GLOBAL_GROUP)
     rows = score_stage(rows, models, config.STAGE_SERVICE, everything, "__service", id_col=id_col)
     rows = score_stage(rows, models, config.STAGE_CATEGORY, everything, "__category", id_col=id_col)
     category, confidence, hinted = hinted_category(

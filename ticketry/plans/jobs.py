@@ -8,7 +8,9 @@ shared work folder (``spark.checkpoint.dir``); pass ``out_dir`` to choose the pl
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +19,13 @@ from ticketry import config
 from ticketry.functions.text import clean_text, combine_text, trim_ws
 from ticketry.operators import audit, evaluate, features, prepare, profile, split
 from ticketry.operators.decisions import resolve_tags as resolve_tag_table
+from ticketry.operators.scoring import full_scorer
 from ticketry.operators.train import fit_platt
-from ticketry.plans.cascade import hinted_category, route_by_category, score_cascade, score_stage, ticket_terms
+from ticketry.plans.cascade import hinted_category, route_by_category, score_cascade, score_stage, score_terms, ticket_terms
 from ticketry.session import materialize, new_run_dir, path_status, table_path
 from ticketry.plans.training import train_full_models, train_linear_stage
-from ticketry.sources.models import write_model_set
 from ticketry.sources.decisions import load_label_decisions as load_decision_table
+from ticketry.sources.model_store import FULL_SCHEMAS, ModelStore
 from ticketry.sources.models import ModelSet, ModelStoreError, read_model_set
 from ticketry.sources.reports import write_decision_template, write_report
 from ticketry.sources.requests import distinct_valid_requests, parse_requests as parse_request_bodies
@@ -319,20 +322,18 @@ def encode_context(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.encode_context(rows, rows)
 
 
-def _combined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _combined(spark: SparkSession, data_dir: str) -> tuple[DataFrame, features.CombinedFeatures]:
     rows = _singleton_split(spark, data_dir)
-    feats, widths = features.combined_features(rows, ~F.col("is_test"))
-    return rows, feats, widths
+    return rows, features.combined_features(rows, ~F.col("is_test"))
 
 
 def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, feats, _ = _combined(spark, data_dir)
-    return feats
+    return _combined(spark, data_dir)[1].features
 
 
 def feature_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    rows, _, widths = _combined(spark, data_dir)
-    checks = features.feature_checks(rows, ~F.col("is_test"), widths)
+    rows, made = _combined(spark, data_dir)
+    checks = features.feature_checks(rows, ~F.col("is_test"), made.widths)
     if strict:
         errors = checks.where(F.col("status") == "error").limit(1).collect()
         if errors:
@@ -455,9 +456,18 @@ def model_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("folds", F.lit(0)).cast("long").alias("folds"),
         ((F.col("status") == "trained") & (F.coalesce("labels", F.lit(0)) > 0)).alias("answers"),
     )
+    _warn_of_missing_models(m)
     return inv
 
 
+def _warn_of_missing_models(m: ModelSet) -> None:
+    """Log the groups that the index calls trained but that have no stored model: they abstain."""
+    final = m.classes.where(F.col("fold") == config.FINAL_FOLD).select("stage", "model_group").distinct()
+    missing = m.groups.where(F.col("status") == "trained").join(final, ["stage", "model_group"], "left_anti").select("stage", "model_group").collect()
+    for row in missing:
+        logging.getLogger(__name__).warning("no stored model for %s %r: its tickets abstain", row["stage"], row["model_group"])
+
+
 # ---------------------------------------------------------------- routing and the cascade
 
 def _by_category(spark: SparkSession, data_dir: str, rows: DataFrame, stage: str, category: str, keep: tuple[str, ...]) -> DataFrame:
@@ -613,14 +623,16 @@ def _train_summary(summary: DataFrame, stage: str) -> DataFrame:
 def train_service_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold out, refit and calibrate the service SVM; writes the model tables."""
     summary, trained = train_linear_stage(prepare_service_set(spark, data_dir), "service", config.STAGE_SERVICE)
-    write_model_set(trained, os.path.join(_out(spark, out_dir, "models"), "service"))
+    ModelStore(spark, _out(spark, out_dir, "models")).add(trained)
     return _train_summary(summary, config.STAGE_SERVICE)
 
 
 def train_category_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold out, refit and calibrate the one-vs-rest category SVM; writes the model and confusion counts."""
-    summary, trained = train_linear_stage(prepare_category_set(spark, data_dir), "category", config.STAGE_CATEGORY)
-    write_model_set(trained, os.path.join(_out(spark, out_dir, "models"), "category"))
+    out = _out(spark, out_dir, "models")
+    summary, trained = train_linear_stage(prepare_category_set(spark, data_dir), "category", config.STAGE_CATEGORY,
+                                          confusion_path=os.path.join(out, f"category_confusion-{uuid.uuid4().hex[:8]}"))
+    ModelStore(spark, out).add(trained)
     return _train_summary(summary, config.STAGE_CATEGORY)
 
 
@@ -640,25 +652,50 @@ def noise_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_subcategory_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
     """One calibrated SVM per trainable category after the support floor; writes models and index."""
-    t, res = tickets(spark, data_dir), resolved(spark, data_dir)
-    status = prepare.trainable_groups(t, res, floor)
-    excluded = prepare.excluded_labels(t, res, floor)
-    rows = prepare.prepare_subcategory_set(t, res, floor)
-    summary, trained = train_linear_stage(rows, "subcategory", config.STAGE_SUBCATEGORY, group_col="category")
-    groups = status.where(F.col("status") != "skipped").select("category", "status").unionByName(
-        status.where(F.col("status") == "skipped").select("category", "status"))
-    index = groups.join(excluded, "category", "left").join(
+    index, trained = _train_subcategories(prepare_all_tickets(spark, data_dir), resolved(spark, data_dir), floor)
+    ModelStore(spark, _out(spark, out_dir, "models")).add(trained)
+    return index
+
+
+def _train_subcategories(prepared: DataFrame, res: DataFrame, floor: int = config.SUBCATEGORY_FLOOR, holdout: bool = True) -> tuple[DataFrame, ModelSet]:
+    """Summary and models of all categories that have rows left after the TRASHBIN and DEFAULT drops."""
+    prepared = _staged(prepared, "subcategory-input")
+    rules = prepare.annotate_subcategory_rules(prepared, res, floor)
+    left = rules.where(F.col("rule").isNull() | ~F.col("rule").isin(prepare.RULE_TRASHBIN, prepare.RULE_DEFAULT)).select("category").distinct()
+    status = prepare.trainable_groups(prepared, res, floor).join(left, "category", "left_semi")
+    excluded = prepare.excluded_labels(prepared, res, floor)
+    summary, trained = train_linear_stage(prepare.subcategory_rows(prepared, res, floor), "subcategory", config.STAGE_SUBCATEGORY,
+                                          group_col="category", holdout=holdout)
+    index = _staged(status.join(excluded, "category", "left").join(
         summary.withColumnRenamed("model_group", "category"), "category", "left").select(
         "category", "status",
         F.coalesce("excluded_labels", F.array().cast("array<string>")).alias("excluded_labels"),
         F.when(F.col("status") == "trained", F.col("train_rows")).cast("long").alias("train_rows"),
         F.when(F.col("status") == "trained", F.col("test_rows")).cast("long").alias("test_rows"),
-        F.when(F.col("status") == "trained", F.col("holdout_macro_f1")).alias("holdout_macro_f1"))
-    model_index = index.select(F.lit(config.STAGE_SUBCATEGORY).alias("stage"), F.col("category").alias("model_group"),
-                               "status", "excluded_labels", "holdout_macro_f1")
-    target = os.path.join(_out(spark, out_dir, "models"), "subcategory")
-    write_model_set(ModelSet(trained.vocabulary, trained.weights, trained.classes, model_index), target)
-    return index
+        F.when(F.col("status") == "trained", F.col("holdout_macro_f1")).alias("holdout_macro_f1")), "subcategory-index")
+    groups = index.select(F.lit(config.STAGE_SUBCATEGORY).alias("stage"), F.col("category").alias("model_group"),
+                          "status", "excluded_labels", "holdout_macro_f1")
+    return index, ModelSet(trained.vocabulary, trained.weights, trained.classes, groups)
+
+
+def retrain_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Retrain all stages on one training split, store them as one set, load it and score the held-out tickets.
+
+    Models go to ``out_dir``, next to the held-out predictions. One row per level of the taxonomy, and one for all together.
+    """
+    out, res = _out(spark, out_dir, "cascade"), resolved(spark, data_dir)
+    rows = _staged(split.assign_split(_staged(prepare_all_tickets(spark, data_dir), "cascade-rows"), "category"), "cascade-split")
+    train = rows.where(~F.col("is_test")).drop("is_test")
+    store = ModelStore(spark, os.path.join(out, "models"))
+    store.add(train_linear_stage(prepare.drop_noise_labels(train), "service", config.STAGE_SERVICE, holdout=False)[1])
+    store.add(train_linear_stage(prepare.category_rows(train, res), "category", config.STAGE_CATEGORY, holdout=False)[1])
+    store.add(_train_subcategories(train, res, holdout=False)[1])
+    stored = store.load(required=(config.STAGE_SERVICE, config.STAGE_CATEGORY))
+    _warn_of_missing_models(stored)
+    test = rows.where("is_test").withColumns({f"true_{c}": F.col(c) for c in config.LABEL_COLUMNS})
+    path = os.path.join(out, f"held_out-{uuid.uuid4().hex[:8]}.parquet")
+    score_cascade(test, stored, keep=tuple(f"true_{c}" for c in config.LABEL_COLUMNS)).write.mode("error").parquet(path)
+    return evaluate.cascade_levels(spark.read.parquet(path))
 
 
 def fit_platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -690,25 +727,35 @@ def score_request_stream(spark: SparkSession, data_dir: str, out_dir: str | None
 def train_subcategory_full_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Per-category logistic models without a floor, resumable: stored categories are skipped.
 
-    Models go to ``out_dir/models/subcategory_full`` (weights, classes and the index, keyed by
-    category); a rerun with the same ``out_dir`` fits only the categories not stored yet.
+    Each model is stored in ``out_dir`` as soon as it is fitted, as full_vocabulary, full_encoders, full_weights and
+    full_classes; a rerun with the same ``out_dir`` fits only the categories not stored yet.
+    """
+    rows, made = _combined(spark, data_dir)
+    made = made._replace(features=_staged(made.features, "combined-features"))
+    return train_full_models(rows, made, ModelStore(spark, _out(spark, out_dir, "full-models")))
+
+
+def full_model_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return {name: spark.read.parquet(table_path(data_dir, name)) for name in FULL_SCHEMAS}
+
+
+def score_with_full_models(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Classify every ticket with the full subcategory models, next to the floored models' answer.
+
+    Service and category come from the stored cascade. The full model of the predicted category answers without a
+    threshold; flat categories keep their rule, and categories without a full model abstain.
     """
-    out = _out(spark, out_dir, "full-models")
-    store = os.path.join(out, "models", "subcategory_full")
-    index_path = os.path.join(store, "model_groups.parquet")
-    stored = spark.read.parquet(index_path).select(F.col("model_group").alias("category")) \
-        if path_status(spark, index_path) else None
-    rows, feats, widths = _combined(spark, data_dir)
-    feats = _staged(feats, "combined-features")
-    summary, fitted = train_full_models(rows, feats, widths, stored)
-    summary = _staged(summary, "full-summary")
-    if fitted is not None:
-        stage = F.lit(config.STAGE_SUBCATEGORY_FULL).alias("stage")
-        fitted.weights.select(stage, "*").write.mode("append").partitionBy("stage", "model_group").parquet(
-            os.path.join(store, "model_weights.parquet"))
-        fitted.classes.select(stage, "*").write.mode("append").partitionBy("stage", "model_group").parquet(
-            os.path.join(store, "model_classes.parquet"))
-        summary.select(stage, F.col("category").alias("model_group"), "status",
-                       F.array().cast("array<string>").alias("excluded_labels"), "holdout_macro_f1").write.mode(
-            "append").parquet(index_path)
-    return summary
+    terms = ticket_terms(tickets(spark, data_dir), ("sender",), combined=True)
+    scored = score_terms(terms, models(spark, data_dir), keep=("sender", "text_terms"))
+    full = full_scorer(full_model_tables(spark, data_dir))
+    group = F.when(~F.col("is_flat"), F.col("category"))
+    scored = scored.withColumn("full", full(group, F.col("sender"), F.col("service"), F.col("category")))
+    answers = F.col("full.has_model")
+    result = scored.select(
+        "row_id", "service", "category",
+        F.when(F.col("is_flat"), F.col("category")).when(answers, F.col("full.label")).otherwise(F.lit(config.ABSTAIN_LABEL)).alias("subcategory"),
+        F.when(~F.col("is_flat"), F.when(answers, F.round("full.probability", 4)).otherwise(F.lit(0.0))).alias("confidence"),
+        (~F.col("is_flat") & ~answers).alias("abstained"), "is_flat", F.col("subcategory").alias("floored_subcategory"))
+    path = os.path.join(_out(spark, out_dir, "scored"), "full_scored_tickets.parquet")
+    result.write.mode("error").parquet(path)
+    return spark.read.parquet(path)

@@ -77,7 +77,7 @@ class ModelSet:
         return ModelSet(*[df.where(F.col("stage") == stage) for df in tables])
 
 
-def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
@@ -86,20 +86,6 @@ def read_model_set(spark: SparkSession, data_dir: str, prefix: str = "") -> Mode
     tables = {}
     for name in MODEL_TABLES:
         df = spark.read.parquet(f"{data_dir}/{prefix}{name}.parquet")
-        tables[name] = _conform(df, SCHEMAS[name]).dropDuplicates()
+        tables[name] = conform(df, SCHEMAS[name]).dropDuplicates()
     return ModelSet(tables["model_vocabulary"], tables["model_weights"],
                     tables["model_classes"], tables["model_groups"])
-
-
-def write_model_set(models: ModelSet, out_dir: str, mode: str = "overwrite") -> None:
-    """Write a model set; each table is partitioned by stage for pruning at load."""
-    for name, df in zip(MODEL_TABLES, (models.vocabulary, models.weights, models.classes, models.groups)):
-        _conform(df, SCHEMAS[name]).write.mode(mode).partitionBy("stage").parquet(f"{out_dir}/{name}.parquet")
-
-
-def union_model_sets(sets: list[ModelSet]) -> ModelSet:
-    first = sets[0]
-    out = [first.vocabulary, first.weights, first.classes, first.groups]
-    for s in sets[1:]:
-        out = [a.unionByName(b) for a, b in zip(out, (s.vocabulary, s.weights, s.classes, s.groups))]
-    return ModelSet(*out)
