@@ -34,6 +34,43 @@ def test_toxicity_tolerates_disguised_insults(spark, odd_docs, no_docs):
     assert toxicity.with_toxicity(odd_docs, None).agg(F.max("toxicity")).first()[0] == 0
 
 
+def test_toxicity_withstands_wrong_labels(spark):
+    # Made-up words and insults. Three toxic texts are labelled clean, and three clean ones toxic.
+    draw = random.Random(12)
+    word = lambda: "".join(draw.choices(["th", "an", "er", "ing", "ou", "st", "re"], k=draw.randint(1, 4)))
+    rows = []
+    for n in range(700):
+        words = [word() for _ in range(40)]
+        if n % 5 == 0:
+            words[draw.randrange(40)] = draw.choice(["blorgnak", "fizzwump"])
+        rows.append((n, " ".join(words), int(n % 5 == 0) if n not in (10, 25, 40, 51, 62, 73) else int(n % 5 != 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    machine = toxicity.train(docs, docs)
+    assert all(machine.score(["a blorgnak", "fizzwump there", "b-l-o-r-g-n-a-k"]) >= 0.5)
+    clean = [text for n, text, _ in rows if n % 5]
+    assert (machine.score(clean) >= 0.5).mean() < 0.01
+
+
+def test_kernel_equals_a_plain_sum_over_triples():
+    def triples(string):
+        string, found = f" {string} ", {}
+        for i in range(len(string)):
+            for a, b in [(0, 0), (0, 1), (0, 2), (1, 0), (1, 1), (2, 0)]:
+                if i + 2 + a + b < len(string):
+                    found.setdefault(string[i] + string[i + 1 + a] + string[i + 2 + a + b], []).append(0.6 ** (a + b))
+        return found
+
+    def similarity(x, y):
+        x, y = triples(x), triples(y)
+        size = lambda t: sum(w * w for own in t.values() for w in own) ** 0.5
+        return (sum(sum(x[t]) * sum(y[t]) for t in x.keys() & y.keys()) / size(x) / size(y)) ** 3
+
+    strings = ["blorgnak", "blorrgnak", "other", "a", "thothother"]
+    found = toxicity.SubsequenceKernel(strings)(strings)
+    for n, x in enumerate(strings):
+        assert found[n].tolist() == pytest.approx([similarity(x, y) for y in strings], rel=1e-4)
+
+
 def test_quality_measures_and_bands(spark, odd_docs, no_docs):
     draw = random.Random(6)
     prose = " ".join("".join(draw.choices(["th", "an", "er", "ing", "ou", "st", "re"], k=draw.randint(1, 4))) for _ in range(400))

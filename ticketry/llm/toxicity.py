@@ -6,8 +6,8 @@ and counted less the wider they are (a gap-weighted subsequence kernel). A Nystr
 few landmark strings turns it into a short feature vector, on which a linear machine is trained.
 
 The machine learns from labelled texts. A toxic text is mostly harmless, so which of its strings is
-the toxic one is learnt too: at first the strings that account for most toxic texts and occur in no
-clean one, then those that the machine itself finds strongest. A sentence is as toxic as its
+the toxic one is learnt too: at first the strings that account for most toxic texts and are rare in
+clean ones, then those that the machine itself finds strongest. A sentence is as toxic as its
 strongest string, a text as toxic as its strongest sentence.
 """
 
@@ -16,7 +16,8 @@ from __future__ import annotations
 import re
 import zlib
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -24,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticketry.llm.words import WordTable
+from ticketry.session import materialize
 
 _EDGES = " .,;:!?\"'()[]{}<>|/\\*#$%&-_=+~`\n\t\r"
 _SPELLED = re.compile(r"(?<!\S)\S(?:[ \t]\S){2,}(?!\S)")
@@ -51,7 +53,10 @@ def strings_of(text: str) -> set[str]:
 
 
 class SubsequenceKernel:
-    """Similarities of any strings to fixed landmark strings, from 0 to about 1."""
+    """Similarities of any strings to fixed landmark strings, from 0 to about 1.
+
+    Letters are told apart if they are among the 62 most frequent of the landmarks; all others count as one.
+    """
 
     def __init__(self, landmarks: list[str]):
         letters = [c for c, _ in Counter("".join(landmarks)).most_common(62)]
@@ -141,7 +146,7 @@ def _originals(bags: list[set[str]]) -> list[set[str]]:
 
 
 def _witnesses(bags: list[set[str]], clean_texts: int) -> set[str]:
-    """The strings that most likely make texts toxic; ``bags`` hold what no clean text has.
+    """The strings that most likely make texts toxic; ``bags`` hold the suspicious strings of each.
 
     These are the strings that occur in so many toxic texts that chance would have put them into
     clean ones too. Texts without any are covered by as few further strings as possible.
@@ -172,22 +177,17 @@ def _separate(features: np.ndarray, labels: np.ndarray, costs: np.ndarray, ridge
     return w
 
 
-def fit(toxic: Iterable[set[str]], clean_texts: Iterable[set[str]], landmarks: int = 160, rounds: int = 3,
+def fit(bags: list[set[str]], n_clean: int, nearest: Callable[[list[str], int], dict[str, int]], landmarks: int = 160, rounds: int = 3,
         most_harmless: int = 20_000) -> StringMachine | None:
-    """Train on the strings of toxic and of clean texts, one set for each text.
+    """Train on the suspicious strings of each toxic text, and on harmless strings.
 
-    Of the clean strings, the machine sees the ``most_harmless`` that are nearest to toxic ones; the
-    others are far from every landmark. None if no toxic text has a string that the clean ones lack.
+    ``n_clean`` is the number of clean texts. ``nearest(marks, most)`` returns the harmless strings that are most
+    similar to any of the marks, and in how many clean texts each occurs; the machine sees ``most_harmless``, as the
+    others are far from every landmark. None if no toxic text has a suspicious string.
     """
-    clean: Counter[str] = Counter()
-    n_clean = 0
-    for text in clean_texts:
-        clean.update(text)
-        n_clean += 1
-    bags = [bag for bag in ({s for s in text if s not in clean} for text in toxic) if bag]
+    bags = [bag for bag in bags if bag]
     if not bags:
         return None
-    every = sorted(clean) or [" "]
     rng = np.random.default_rng(0)
     witnesses = sorted(_witnesses(bags, n_clean))
     machine = None
@@ -195,9 +195,8 @@ def fit(toxic: Iterable[set[str]], clean_texts: Iterable[set[str]], landmarks: i
         chosen = set(witnesses)
         held = Counter(s for bag in bags for s in bag & chosen)
         marks = [s for s, _ in held.most_common(landmarks // 2)]
-        toxic_marks = SubsequenceKernel(marks)
-        near = np.concatenate([toxic_marks(every[at:at + most_harmless]).max(1) for at in range(0, len(every), most_harmless)])
-        harmless = [every[n] for n in np.argsort(-near, kind="stable")[:most_harmless]]
+        clean = nearest(marks, most_harmless) or {" ": 1}
+        harmless = list(clean)
         hard = harmless[:landmarks // 4]
         marks = list(dict.fromkeys([*marks, *hard, *rng.choice(harmless, min(len(harmless), landmarks // 4), replace=False).tolist()]))
         kernel = SubsequenceKernel(marks)
@@ -207,7 +206,7 @@ def fit(toxic: Iterable[set[str]], clean_texts: Iterable[set[str]], landmarks: i
         good, bad = kernel(harmless) @ nystroem, kernel(witnesses) @ nystroem
         labels = np.r_[-np.ones(len(good)), np.ones(len(bad))]
         # A mistake costs as many texts as have the string; all toxic ones together count as much as a tenth of the clean.
-        costs = np.r_[[float(clean[s]) for s in harmless], [1.0 + held[s] for s in witnesses]]
+        costs = np.r_[[float(n) for n in clean.values()], [1.0 + held[s] for s in witnesses]]
         costs[len(good):] *= 0.1 * len(good) / costs[len(good):].sum()
         w = _separate(np.vstack([good, bad]), labels, costs)
         machine = StringMachine(marks, (nystroem @ w[:-1]).astype(np.float32), float(w[-1]))
@@ -225,24 +224,52 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_clean: int = 4000) -> StringMachine | None:
-    """Train on labelled documents that are not held out.
+def _strings_by_text(docs: DataFrame, labels: DataFrame, most: dict[int, int]) -> DataFrame:
+    """``doc_id``, ``toxic`` and each distinct ``string`` of the training texts: at most ``most`` of each label.
 
-    At most ``max_toxic`` toxic and ``max_clean`` clean ones are taken, in the order of a hash of their
-    doc_id; more would hardly change the machine, and these fit in the driver's memory. Only texts are
-    learnt from. Null labels and texts do not count. None if nothing can be learnt.
+    They are chosen by a hash of their ids before any text is read. Rows that share a doc_id count as one text.
     """
-    known = docs.select("doc_id", "text").dropna().join(labels.select("doc_id", "toxic").dropna(), "doc_id").where(~held_out(F.col("doc_id")))
+    known = labels.select("doc_id", "toxic").dropna().distinct().where(~held_out(F.col("doc_id"))).join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = [known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n) for label, n in most.items()]
 
     @F.pandas_udf("array<string>")
     def strings(texts: pd.Series) -> pd.Series:
         return texts.map(lambda t: sorted(strings_of(t)))
 
-    def sample(toxic: int, most: int) -> Iterator[set[str]]:
-        chosen = known.where(F.col("toxic") == toxic).orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(most)
-        return (set(row[0]) for row in chosen.select(strings("text")).toLocalIterator())
+    texts = docs.select("doc_id", "text").dropna().join(F.broadcast(reduce(DataFrame.unionByName, chosen)), "doc_id")
+    return texts.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).select("doc_id", "toxic", F.explode(strings("text")).alias("string"))
+
+
+def train(docs: DataFrame, labels: DataFrame, max_toxic: int = 2000, max_clean: int = 4000) -> StringMachine | None:
+    """Train on labelled documents that are not held out.
+
+    At most ``max_toxic`` toxic and ``max_clean`` clean ones are taken, in the order of a hash of their
+    doc_id; more would hardly change the machine. Only texts are learnt from. A string of a toxic text is suspicious if it is over
+    ten times as frequent in toxic texts as in clean ones, so that a few wrong labels do no harm. Null labels and
+    texts do not count. None if nothing can be learnt.
+    """
+    spark = docs.sparkSession
+    held = materialize(_strings_by_text(docs, labels, {1: max_toxic, 0: max_clean}), spark, "toxicity_strings")
+    sizes = {r["toxic"]: r["n"] for r in held.groupBy("toxic").agg(F.countDistinct("doc_id").alias("n")).collect()}
+    n_toxic, n_clean = sizes.get(1, 0), sizes.get(0, 0)
+    suspicious = F.col("in_toxic") * n_clean > 10 * F.col("in_clean") * n_toxic
+    counts = materialize(held.groupBy("string").agg(F.sum("toxic").alias("in_toxic"), F.sum(1 - F.col("toxic")).alias("in_clean"))
+                         .withColumn("suspicious", F.when(F.col("in_clean") == 0, True).otherwise(suspicious)), spark, "toxicity_counts")
+    own = held.where("toxic = 1").join(counts.where("suspicious"), "string").groupBy("doc_id").agg(F.sort_array(F.collect_set("string")).alias("strings"))
+    harmless = counts.where("not suspicious")
+
+    def nearest(marks: list[str], most: int) -> dict[str, int]:
+        kernel = SubsequenceKernel(marks)
+
+        @F.pandas_udf("float")
+        def similarity(strings: pd.Series) -> pd.Series:
+            found = [kernel(strings[at:at + 10_000].tolist()).max(1) for at in range(0, len(strings), 10_000)]
+            return pd.Series(np.concatenate(found) if found else [], dtype="float32")
+
+        ranked = harmless.select("string", "in_clean", similarity("string").alias("near")).orderBy(F.desc("near"), "string").limit(most)
+        return {r["string"]: r["in_clean"] for r in ranked.collect()}
 
-    return fit(sample(1, max_toxic), sample(0, max_clean))
+    return fit([set(r["strings"]) for r in own.orderBy("doc_id").collect()], n_clean, nearest)
 
 
 def with_toxicity(docs: DataFrame, machine: StringMachine | None, out: str = "toxicity") -> DataFrame:
