@@ -44,7 +44,7 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document by merge replay, decode it again, and digest both."""
     ranks = _vocabulary("byte_bpe_50k.tiktoken")
     docs = _table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = merge_replay.decode(merge_replay.encode(docs, ranks).select("doc_id", "token_ids"), ranks)
+    decoded = merge_replay.encode(docs, ranks, decoded="decoded")
     return decoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -31,17 +31,41 @@ _NONE = np.int64(1) << 40
 _REPLAY_BYTES = 2_000_000
 
 
+class Tokens:
+    """The bytes of all tokens of a rank file, in a row and in the order of their ranks."""
+
+    def __init__(self, rank_file: str):
+        with open(rank_file, "rb") as lines:
+            self.by_rank = {int(rank): base64.b64decode(token) for token, rank in (x.split() for x in lines if x.strip())}
+        ranks = range(max(self.by_rank, default=-1) + 1)
+        self._sizes = np.array([len(self.by_rank.get(rank, b"")) for rank in ranks], np.int64)
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._bytes = np.frombuffer(b"".join(self.by_rank.get(rank, b"") for rank in ranks), np.uint8)
+
+    def decode(self, packed: bytes, run: int = 1 << 20) -> bytes:
+        """The bytes that ids stand for, which are little-endian unsigned 32-bit integers; ``run`` of them at a time."""
+        ids = np.frombuffer(packed, "<u4")
+        return b"".join(self._bytes[places(self._starts[part], self._sizes[part])].tobytes()
+                        for part in (ids[at:at + run] for at in range(0, len(ids), run)))
+
+
+def places(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The places ``start``, ``start + 1`` ... of all ranges, one range after the other."""
+    ends = np.cumsum(sizes)
+    return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - ends + sizes, sizes)
+
+
 @lru_cache(maxsize=2)
-def tokens_by_rank(rank_file: str) -> dict[int, bytes]:
-    with open(rank_file, "rb") as lines:
-        return {int(rank): base64.b64decode(token) for token, rank in (x.split() for x in lines if x.strip())}
+def tokens_of(rank_file: str) -> Tokens:
+    return Tokens(rank_file)
 
 
 class MergeReplay:
     """Encoder over a rank file of base64 tokens and their ranks."""
 
     def __init__(self, rank_file: str):
-        ranks = {token: rank for rank, token in tokens_by_rank(rank_file).items()}
+        self.tokens = tokens_of(rank_file)
+        ranks = {token: rank for rank, token in self.tokens.by_rank.items()}
         self._byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int64)
         pairs, merged = array("q"), array("q")
         for token, rank in ranks.items():
@@ -147,22 +171,25 @@ def _replay(rank_file: str) -> MergeReplay:
     return MergeReplay(rank_file)
 
 
-def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, rank_file: str, text: str = "text", ids: str = "token_ids", decoded: str | None = None) -> DataFrame:
     """``docs`` with the token ids of every whole text in the binary column ``ids``.
 
-    Special tokens are never made. A null or empty text gets an empty value. An existing column
-    ``ids`` is replaced; all other columns and repeated rows stay. ``rank_file`` must be readable
+    Special tokens are never made. A null or empty text gets an empty value. With a name in ``decoded``, that
+    column gets the bytes that the ids stand for, to check or store next to them. Existing columns
+    of these names are replaced; all other columns and repeated rows stay. ``rank_file`` must be readable
     on every executor.
     """
-    kept = [f for f in docs.schema.fields if f.name != ids]
+    added = [ids] if decoded is None else [ids, decoded]
+    kept = [f for f in docs.schema.fields if f.name not in added]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         replay = _replay(rank_file)
-        for batch in small_batches(batches):
+        for batch in small_batches(batches, rows=1000):
             packed = [x.astype("<u4").tobytes() for x in replay.encode(list(texts_of(batch, text)))]
-            yield append_column(batch, ids, pa.array(packed, pa.binary()))
+            coded = append_column(batch, ids, pa.array(packed, pa.binary()))
+            yield coded if decoded is None else append_column(coded, decoded, pa.array(map(replay.tokens.decode, packed), pa.binary()))
 
-    return docs.mapInArrow(run, T.StructType([*kept, T.StructField(ids, T.BinaryType())]))
+    return docs.mapInArrow(run, T.StructType([*kept, *[T.StructField(name, T.BinaryType()) for name in added]]))
 
 
 def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids", out: str = "decoded") -> DataFrame:
@@ -170,7 +197,7 @@ def decode(encoded: DataFrame, rank_file: str, ids: str = "token_ids", out: str
 
     @F.pandas_udf(T.BinaryType())
     def run(values: pd.Series) -> pd.Series:
-        token = tokens_by_rank(rank_file).__getitem__
-        return values.map(lambda x: None if x is None else b"".join(map(token, np.frombuffer(x, "<u4").tolist())))
+        tokens = tokens_of(rank_file)
+        return values.map(lambda x: None if x is None else tokens.decode(x))
 
     return encoded.withColumn(out, run(F.col(ids)))
