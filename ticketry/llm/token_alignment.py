@@ -15,6 +15,7 @@ import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -40,6 +41,11 @@ def words_of(text: str) -> list[str]:
     return _WORD_START.split(text) if _WIDE_SPACE.search(text) else [f" {word}" for word in text[1:].split(" ")]
 
 
+def _ends(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Where tokens end, in bytes: as their spans say, or as their decoded bytes do where a span has another length."""
+    return np.where(spans[:, 1] - spans[:, 0] == sizes, spans[:, 1], np.cumsum(sizes))
+
+
 class WordAligner(WordTable):
     """Alignments of words that begin with a space.
 
@@ -62,6 +68,8 @@ class WordAligner(WordTable):
         pieces = map(self._second.id_to_piece, range(self._second.get_piece_size()))
         self._second_bytes = dict(enumerate(
             bytes.fromhex(found[1]) if (found := _BYTE.fullmatch(piece)) else piece.replace("▁", " ").encode() for piece in pieces))
+        self._first_sizes, self._second_sizes = (np.array([len(tokens.get(i, b"")) for i in range(max(tokens) + 1)])
+                                                 for tokens in (self._first_bytes, self._second_bytes))
 
     def _forget(self) -> None:
         groups = dict(zip(self._index, self.groups))
@@ -73,23 +81,20 @@ class WordAligner(WordTable):
         for word in words:
             run.append(word)
             # White space at the end of a text would join the space of the next word.
-            if len(run) == 10_000 or word[-1].isspace():
+            if len(run) == 2000 or word[-1].isspace():
                 yield from self._align_run(run)
                 run = []
         if run:
             yield from self._align_run(run)
 
-    def _ends(self, spans: np.ndarray, ids: list[int], tokens: dict[int, bytes]) -> np.ndarray:
-        """Where tokens end, in bytes: as their spans say, or as their own bytes do where a span has another length."""
-        sizes = np.fromiter((len(tokens[i]) for i in ids), np.int64, len(ids))
-        return np.where(spans[:, 1] - spans[:, 0] == sizes, spans[:, 1], np.cumsum(sizes))
-
     def _align_run(self, words: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Align words as one text; where the tokens do not decode to it, halves of it, down to single words."""
         text = "".join(words)
         data = text.encode()
-        first, second = self._first.encode(text, add_special_tokens=False), self._second.encode(text[1:], return_type="proto").pieces
-        first_ids, second_ids = first.ids, [piece.id for piece in second]
+        first = self._first.encode(text, add_special_tokens=False)
+        first_ids = first.ids
+        second = np.array([(piece.id, piece.begin, piece.end) for piece in self._second.encode(text[1:], return_type="proto").pieces], np.int64)
+        second_ids = second[:, 0].tolist()
         if not (data == b"".join(map(self._first_bytes.__getitem__, first_ids)) == b"".join(map(self._second_bytes.__getitem__, second_ids))):
             if len(words) > 1:
                 yield from self._align_run(words[:len(words) // 2])
@@ -98,18 +103,18 @@ class WordAligner(WordTable):
                 self.groups.append("")
                 yield np.zeros(_HEAD, np.int64), np.array([_HEAD])
             return
-        spans = np.array(first.offsets, np.int64)
+        spans = np.fromiter(chain.from_iterable(first.offsets), np.int64, 2 * len(first_ids)).reshape(-1, 2)
+        word_ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         if len(data) > len(text):
-            sizes = np.fromiter((len(c.encode()) for c in text), np.int64, len(text))
-            spans = np.append(0, np.cumsum(sizes))[spans]
-        a_ends = self._ends(spans, first_ids, self._first_bytes)
+            characters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+            places = np.append(0, np.cumsum(1 + (characters > 0x7F) + (characters > 0x7FF) + (characters > 0xFFFF)))
+            spans, word_ends = places[spans], places[word_ends]
+        a, b = np.array(first_ids), second[:, 0]
         # The second tokenizer adds the space before the first word itself.
-        b_ends = self._ends(1 + np.array([(piece.begin, piece.end) for piece in second], np.int64), second_ids, self._second_bytes)
-        yield self._linked(words, np.array(first_ids), a_ends, np.array(second_ids), b_ends)
+        yield self._linked(word_ends, a, _ends(spans, self._first_sizes[a]), b, _ends(1 + second[:, 1:], self._second_sizes[b]))
 
-    def _linked(self, words: list[str], a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _linked(self, word_ends: np.ndarray, a: np.ndarray, a_ends: np.ndarray, b: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The values of all words, and their number for each; adds the words' groups."""
-        word_ends = np.cumsum([len(word.encode()) for word in words])
         common = np.intersect1d(a_ends, b_ends, assume_unique=True)
         a_begins, b_begins = np.append(0, a_ends[:-1]), np.append(0, b_ends[:-1])
         low = np.searchsorted(b_ends, a_begins, "right")
