@@ -90,14 +90,13 @@ class SubsequenceKernel:
 
     def __call__(self, strings: list[str]) -> np.ndarray:
         out = np.zeros((len(strings), self._weights.shape[1]), np.float32)
-        for at in range(0, len(strings), 2000):
-            triples, owners, weights = self._triples(strings[at:at + 2000])
+        for at in range(0, len(strings), 1000):
+            triples, owners, weights = self._triples(strings[at:at + 1000])
             rows = self._rows[triples]
             hit = np.flatnonzero(rows)
-            hit = hit[np.argsort(owners[hit], kind="stable")]
-            if len(hit):
-                own, first = np.unique(owners[hit], return_index=True)
-                out[at + own] = np.add.reduceat(self._weights[rows[hit]] * weights[hit, None], first, axis=0)
+            held = np.zeros((min(1000, len(strings) - at), len(self._weights)), np.float32)
+            np.add.at(held.reshape(-1), owners[hit] * len(self._weights) + rows[hit], weights[hit])
+            out[at:at + 1000] = held @ self._weights
         return out ** _POWER
 
 
