@@ -11,6 +11,9 @@ BODIES = [
     (7, '{"category_hint": null, "incident_number": null}'),
     (8, '{"category_hint": 5}'),
     (9, None),
+    (10, '{"subject": "a"} junk'),
+    (11, '{"subject": "a"}, {"subject": "b"}'),
+    (12, ''),
 ]
 
 
@@ -22,7 +25,7 @@ def test_parse_requests(spark):
     assert out[1]["valid"] and out[1]["subject"] == "Città" and out[1]["incident_number"] == "INC1"
     assert out[2]["valid"] and out[2]["subject"] == out[1]["subject"] and out[2]["symptom"] == ""
     assert out[2]["incident_number"] is None and out[2]["category_hint"] is None
-    for bad in (3, 4, 5, 6, 8, 9):
+    for bad in (3, 4, 5, 6, 8, 9, 10, 11, 12):
         assert not out[bad]["valid"] and out[bad]["reason"] and out[bad]["subject"] is None
     assert out[7]["valid"] and out[7]["sender"] == ""
 

@@ -19,7 +19,10 @@ REQUEST_FIELDS = ("incident_number", "subject", "symptom", "sender", "category_h
 def parse_requests(requests: DataFrame, body_col: str = "body") -> DataFrame:
     """One row per delivery: ``valid``, ``reason`` and the parsed fields (null when invalid)."""
     v = F.col("__v")
-    df = requests.withColumn("__v", F.try_parse_json(F.col(body_col)))
+    # Read as the only element of an array: the parser would ignore text after a JSON value by itself.
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col(body_col), F.lit("]")))
+    only = F.variant_get(listed, "$[1]", "variant").isNull()
+    df = requests.withColumn("__v", F.when(only, F.variant_get(listed, "$[0]", "variant")))
     kinds = {f: F.schema_of_variant(F.variant_get(v, f"$.{f}", "variant")) for f in REQUEST_FIELDS}
     reason = F.when(v.isNull(), F.lit("body is not JSON"))
     reason = reason.when(~F.schema_of_variant(v).startswith("OBJECT"), F.lit("body is not a JSON object"))
