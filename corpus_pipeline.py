@@ -12,19 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketry.llm import merge_replay, mixing, quality, simhash, toxicity
+from ticketry.llm.columns import unused_name
 from ticketry.session import materialize, table_path
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the toxicity machine, trained on the folder's labels, does not reject."""
     machine = toxicity.train(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return toxicity.with_toxicity(docs, machine, "_toxicity").where(F.col("_toxicity") < 0.5).select(*docs.columns)
+    score = unused_name(docs, "_toxicity")
+    return toxicity.with_toxicity(docs, machine, score).where(F.col(score) < 0.5).select(*docs.columns)
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that pass the basic text rules and the compression bands."""
-    kept = quality.with_quality(docs.select("*", F.struct("*").alias("_doc"))).where("kept")
-    return kept.select("_doc.*")
+    whole = unused_name(docs, "_doc")
+    return quality.with_quality(docs.select("*", F.struct("*").alias(whole))).where("kept").select(f"{whole}.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -34,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def sample_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Draw documents so that sources, languages and topics come near their target shares."""
-    mixed = mixing.mix(docs.select("*", F.struct("*").alias("_doc"))).where("sampled")
-    return mixed.select("_doc.*")
+    whole = unused_name(docs, "_doc")
+    return mixing.mix(docs.select("*", F.struct("*").alias(whole))).where("sampled").select(f"{whole}.*")
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
