@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticketry.functions.text import trim_ws
+from ticketry.session import path_status
 
 REQUIRED_COLUMNS = ("category", "subcategory", "tag")
 
@@ -41,8 +40,7 @@ def normalize_decisions(raw: DataFrame) -> DataFrame:
 
 def load_label_decisions(spark: SparkSession, path: str) -> DataFrame:
     """Read a decision table (Parquet, or CSV with a header) and normalize it."""
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in path and not os.path.exists(local):
+    if path_status(spark, path) is None:
         raise DecisionFileError(f"label decisions not found: {path}")
     if path.lower().endswith(".csv"):
         raw = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(path)
