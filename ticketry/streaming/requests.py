@@ -4,10 +4,9 @@ Each micro-batch is parsed; invalid bodies go to a quarantine table with their r
 deliveries are reduced to one per request id and scored through the stored cascade, with the
 category hint honoured. Model tables are read once per run and reused by every batch.
 
-Exactly once: the stream's checkpoint records which input files were consumed, and each batch
-writes into its own fresh attempt folder, so a replayed batch only adds an identical copy. The
-result view keeps one row per request id (the earliest delivery, as in the batch job), which
-makes replays and redeliveries across batches harmless.
+Exactly once: the stream's checkpoint records which input files were consumed. Each table of a batch has a folder of its
+own, and only the first attempt that completes there counts, so a replayed batch changes nothing. The result view keeps
+one row per request id (the earliest delivery, as in the batch job), which makes redeliveries across batches harmless.
 """
 
 from __future__ import annotations
@@ -33,6 +32,13 @@ OUTPUT_COLUMNS = ("request_id", "incident_number", "service", "category", "subca
                   "abstained", "is_flat")
 
 
+QUARANTINE_SCHEMA = "request_id long, received_at timestamp, reason string"
+SCORED_SCHEMA = """
+    request_id long, received_at timestamp, incident_number string, subject string, symptom string, sender string,
+    service string, category string, subcategory string, confidences map<string,double>, abstained boolean, is_flat boolean
+"""
+
+
 def cache_models(models: ModelSet) -> ModelSet:
     """Pin the (model-sized) tables in memory for the lifetime of a stream."""
     return ModelSet(models.vocabulary.cache(), models.weights.cache(), models.classes.cache(), models.groups.cache())
@@ -49,6 +55,39 @@ def score_request_batch(batch: DataFrame, models: ModelSet) -> tuple[DataFrame,
     return scored, quarantine
 
 
+def _completed(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and whose table was written to the end."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(pattern, "_SUCCESS"))
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
+def write_once(table: DataFrame, folder: str) -> None:
+    """Write ``table`` as a new attempt below ``folder``, unless an earlier attempt has completed."""
+    if not _completed(table.sparkSession, f"{folder}/attempt=*"):
+        table.write.mode("error").parquet(f"{folder}/attempt={uuid.uuid4().hex[:12]}")
+
+
+def store_request_batch(batch: DataFrame, batch_id: int, models: ModelSet, out_dir: str) -> None:
+    """Score one batch and store its answers and its quarantined deliveries; a replay leaves both as they are."""
+    scored, quarantine = score_request_batch(batch, models)
+    write_once(scored, os.path.join(out_dir, "scored", f"batch_id={batch_id}"))
+    write_once(quarantine, os.path.join(out_dir, "quarantine", f"batch_id={batch_id}"))
+
+
+def _stored(spark: SparkSession, out_dir: str, table: str, schema: str) -> DataFrame:
+    """The first completed attempt of every batch; no rows before the first batch."""
+    batches: dict[str, str] = {}
+    for path in _completed(spark, os.path.join(out_dir, table, "batch_id=*", "attempt=*")):
+        batches.setdefault(os.path.dirname(path), path)
+    return spark.read.schema(schema).parquet(*batches.values()) if batches else spark.createDataFrame([], schema)
+
+
+def quarantined_requests(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The deliveries that could not be read, with the reason."""
+    return _stored(spark, out_dir, "quarantine", QUARANTINE_SCHEMA)
+
+
 def start_request_stream(spark: SparkSession, source: str, models: ModelSet, out_dir: str,
                          checkpoint: str, available_now: bool = True, max_files_per_trigger: int | None = None,
                          path_glob: str | None = None):
@@ -65,11 +104,7 @@ def start_request_stream(spark: SparkSession, source: str, models: ModelSet, out
     stream = reader.parquet(source)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        scored, quarantine = score_request_batch(batch, models)
-        attempt = uuid.uuid4().hex[:12]
-        scored.write.mode("error").parquet(os.path.join(out_dir, "scored", f"batch_id={batch_id}", f"attempt={attempt}"))
-        quarantine.write.mode("error").parquet(
-            os.path.join(out_dir, "quarantine", f"batch_id={batch_id}", f"attempt={attempt}"))
+        store_request_batch(batch, batch_id, models, out_dir)
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -78,7 +113,7 @@ def start_request_stream(spark: SparkSession, source: str, models: ModelSet, out
 
 def scored_requests(spark: SparkSession, out_dir: str) -> DataFrame:
     """The stream's result: one row per valid request id, the earliest delivery winning."""
-    raw = spark.read.parquet(os.path.join(out_dir, "scored"))
+    raw = _stored(spark, out_dir, "scored", SCORED_SCHEMA)
     order = F.struct("received_at", *[f for f in REQUEST_FIELDS if f != "category_hint"])
     best = raw.groupBy("request_id").agg(F.min_by(F.struct(*OUTPUT_COLUMNS[1:]), order).alias("__r"))
     return best.select("request_id", *[F.col(f"__r.{c}").alias(c) for c in OUTPUT_COLUMNS[1:]])
