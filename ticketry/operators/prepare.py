@@ -1,16 +1,17 @@
 """Preparation of training sets: label requirements, decision drops, noise and support filters.
 
-Filters against label lists are joins with small aggregated tables; adaptive execution turns
-them into broadcast joins from runtime sizes, so the ticket table is never shuffled for them.
+All rules decide about whole (category, subcategory) pairs. One pass over the label columns counts the tickets of each
+pair, the rules run on that small table, and the tickets are then filtered by a join with it. The same table holds
+what a reviewer wants to know: rows lost at each step, rare categories, subcategories under the floor.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticketry import config
@@ -21,14 +22,26 @@ PREPARED_COLUMNS = (
     "row_id", "opened_at", "subject", "symptom", "sender", "service", "category", "subcategory", "text",
 )
 
-# Rules of the subcategory preparation, in the order they are applied.
+PAIR = ("category", "subcategory")
+
+# Rules that drop tickets.
 RULE_LABELS = "require_labels"
 RULE_TRASHBIN = "trashbin"
+RULE_NOISE = "noise_label"
+RULE_RARE = "rare_category"
 RULE_DEFAULT = "default_pair"
 RULE_FLAT = "flat"
 RULE_FLOOR = "floor"
 RULE_GROUP = "group_skipped"
-SUBCATEGORY_RULES = (RULE_LABELS, RULE_TRASHBIN, RULE_DEFAULT, RULE_FLAT, RULE_FLOOR, RULE_GROUP)
+
+# Steps of each preparation after loading, in order, and their rules.
+LABELLED_STEPS = {"require_labels": RULE_LABELS}
+SERVICE_STEPS = {**LABELLED_STEPS, "drop_noise": RULE_NOISE}
+CATEGORY_STEPS = {**LABELLED_STEPS, "drop_trashbin": RULE_TRASHBIN, "drop_noise": RULE_NOISE, "drop_rare": RULE_RARE}
+SUBCATEGORY_STEPS = {
+    **LABELLED_STEPS, "drop_trashbin": RULE_TRASHBIN, "drop_default": RULE_DEFAULT, "drop_flat": RULE_FLAT,
+    "support_floor": RULE_FLOOR, "trainable_groups": RULE_GROUP,
+}
 
 
 def drop_fields(df: DataFrame, columns: Sequence[str] = config.SIDE_COLUMNS) -> DataFrame:
@@ -67,7 +80,7 @@ def prepare_all(tickets: DataFrame, org_address: str = config.ORG_ADDRESS) -> Da
     )
 
 
-def noise_label(columns: Sequence[str] = ("category", "subcategory"),
+def noise_label(columns: Sequence[str] = PAIR,
                 words: Sequence[str] = config.NOISE_LABEL_WORDS) -> Column:
     """True when a label contains a noise word (case ignored); null labels never match."""
     pattern = "(?iu)" + "|".join(re.escape(w).replace("\\-", "-") for w in words)
@@ -77,7 +90,7 @@ def noise_label(columns: Sequence[str] = ("category", "subcategory"),
     return cond
 
 
-def drop_noise_labels(df: DataFrame, columns: Sequence[str] = ("category", "subcategory"),
+def drop_noise_labels(df: DataFrame, columns: Sequence[str] = PAIR,
                       words: Sequence[str] = config.NOISE_LABEL_WORDS) -> DataFrame:
     return df.where(~noise_label(columns, words))
 
@@ -87,202 +100,141 @@ def min_class_rows(test_fraction: float = config.TEST_FRACTION) -> int:
     return max(2, math.ceil(1 / test_fraction))
 
 
-def drop_rare_classes(df: DataFrame, label: str, min_rows: int) -> DataFrame:
-    """Drop rows of labels with fewer than ``min_rows`` rows (exactly ``min_rows`` stays)."""
-    keep = df.groupBy(label).count().where(F.col("count") >= min_rows).select(label)
-    return df.join(keep, label, "left_semi")
+# ---------------------------------------------------------------- rules on label pairs
 
+def label_pairs(tickets: DataFrame) -> DataFrame:
+    """(category, subcategory, rows): labelled tickets per trimmed pair, and one row of nulls for all other tickets.
 
-def rare_classes(df: DataFrame, label: str, min_rows: int) -> DataFrame:
-    """The labels ``drop_rare_classes`` removes, with their row counts (for the job log)."""
-    return df.groupBy(label).count().where(F.col("count") < min_rows)
-
+    Every preparation rule decides about whole pairs, so this pass over the label columns is all it needs to see.
+    """
+    complete = labelled(tickets)
+    keys = [F.when(complete, trim_ws(F.col(c))).alias(c) for c in PAIR]
+    return tickets.select(*keys).groupBy(*PAIR).agg(F.count(F.lit(1)).alias("rows"))
 
-def prepare_service_set(tickets: DataFrame, org_address: str = config.ORG_ADDRESS) -> DataFrame:
-    return drop_noise_labels(prepare_all(tickets, org_address))
 
+def _with_decisions(pairs: DataFrame, resolved: DataFrame) -> DataFrame:
+    """Add ``category_tag`` and ``is_default`` to the pairs."""
+    categories = resolved.where(F.col("category").isNotNull()).select("category", "category_tag").distinct()
+    default = pairs_tagged(resolved, config.TAG_DEFAULT).distinct().withColumn("is_default", F.lit(True))
+    return pairs.join(categories, "category", "left").join(default, list(PAIR), "left")
 
-def drop_trashbin(df: DataFrame, resolved: DataFrame) -> DataFrame:
-    return df.join(categories_tagged(resolved, config.TAG_TRASHBIN), "category", "left_anti")
 
+def service_rules(pairs: DataFrame) -> DataFrame:
+    """Add ``rule``, the first rule of the service preparation that drops the pair; null if it stays."""
+    return pairs.withColumn("rule", F.when(F.col("category").isNull(), RULE_LABELS).when(noise_label(), RULE_NOISE))
 
-def prepare_category_set(tickets: DataFrame, resolved: DataFrame,
-                         org_address: str = config.ORG_ADDRESS,
-                         test_fraction: float = config.TEST_FRACTION) -> DataFrame:
-    """Labelled tickets without TRASHBIN categories and noise labels, classes of 5+ rows."""
-    return category_rows(prepare_all(tickets, org_address), resolved, test_fraction)
 
+def category_rules(pairs: DataFrame, resolved: DataFrame, test_fraction: float = config.TEST_FRACTION) -> DataFrame:
+    """Add ``rule``, the first rule of the category preparation that drops the pair; null if it stays.
 
-def category_rows(prepared: DataFrame, resolved: DataFrame, test_fraction: float = config.TEST_FRACTION) -> DataFrame:
-    """The rows of ``prepare_all`` that the category model learns from."""
-    return drop_rare_classes(drop_noise_labels(drop_trashbin(prepared, resolved)), "category", min_class_rows(test_fraction))
+    In order: a null label, a TRASHBIN category, a noise label, a category with too few rows left for a split.
+    """
+    early = (
+        F.when(F.col("category").isNull(), RULE_LABELS)
+        .when(F.col("category_tag") == config.TAG_TRASHBIN, RULE_TRASHBIN)
+        .when(noise_label(), RULE_NOISE)
+    )
+    ruled = _with_decisions(pairs, resolved).withColumn("rule", early)
+    left = F.sum(F.when(F.col("rule").isNull(), F.col("rows"))).over(Window.partitionBy("category"))
+    return ruled.withColumn("left", left).select(
+        *PAIR, "rows", F.coalesce("rule", F.when(F.col("left") < min_class_rows(test_fraction), RULE_RARE)).alias("rule"))
 
 
-def annotate_subcategory_rules(df: DataFrame, resolved: DataFrame,
-                               floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
-    """Add ``rule``: the first subcategory preparation rule that drops the row, null if kept.
+def subcategory_rules(pairs: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
+    """Add ``category_tag`` and ``rule``, the first rule of the subcategory preparation that drops the pair.
 
-    Labels are trimmed (idempotent for prepared rows). Rules in order: a null label, a TRASHBIN
-    category, a DEFAULT pair, a FLAT category, a subcategory under ``floor`` rows in its
-    category after the earlier rules, a category left with fewer than two subcategories.
+    In order: a null label, a TRASHBIN category, a DEFAULT pair, a FLAT category, a subcategory under ``floor`` rows,
+    a category left with fewer than two subcategories. The rule is null for pairs that stay.
     """
-    ok = labelled(df)
-    base = df
-    for c in config.LABEL_COLUMNS:
-        base = base.withColumn(c, trim_ws(F.col(c)))
-    trash = categories_tagged(resolved, config.TAG_TRASHBIN).withColumn("__trash", F.lit(True))
-    flat = categories_tagged(resolved, config.TAG_FLAT).withColumn("__flat", F.lit(True))
-    default = pairs_tagged(resolved, config.TAG_DEFAULT).distinct().withColumn("__default", F.lit(True))
-    base = (
-        base.withColumn("__ok", ok)
-        .join(trash, "category", "left")
-        .join(default, ["category", "subcategory"], "left")
-        .join(flat, "category", "left")
-    )
     early = (
-        F.when(~F.col("__ok"), F.lit(RULE_LABELS))
-        .when(F.col("__trash"), F.lit(RULE_TRASHBIN))
-        .when(F.col("__default"), F.lit(RULE_DEFAULT))
-        .when(F.col("__flat"), F.lit(RULE_FLAT))
-    )
-    base = base.withColumn("__early", early).drop("__ok", "__trash", "__flat", "__default")
-    support = (
-        base.where(F.col("__early").isNull())
-        .groupBy("category", "subcategory")
-        .agg(F.count(F.lit(1)).alias("__support"))
-    )
-    classes = (
-        support.where(F.col("__support") >= floor)
-        .groupBy("category")
-        .agg(F.count(F.lit(1)).alias("__classes"))
-    )
-    rule = (
-        F.when(F.col("__early").isNotNull(), F.col("__early"))
-        .when(F.coalesce(F.col("__support"), F.lit(0)) < floor, F.lit(RULE_FLOOR))
-        .when(F.coalesce(F.col("__classes"), F.lit(0)) < 2, F.lit(RULE_GROUP))
-    )
-    return (
-        base.join(support, ["category", "subcategory"], "left")
-        .join(classes, "category", "left")
-        .withColumn("rule", rule)
-        .drop("__early", "__support", "__classes")
+        F.when(F.col("category").isNull(), RULE_LABELS)
+        .when(F.col("category_tag") == config.TAG_TRASHBIN, RULE_TRASHBIN)
+        .when(F.col("is_default"), RULE_DEFAULT)
+        .when(F.col("category_tag") == config.TAG_FLAT, RULE_FLAT)
+        .when(F.col("rows") < floor, RULE_FLOOR)
     )
+    ruled = _with_decisions(pairs, resolved).withColumn("rule", early)
+    classes = F.count(F.when(F.col("rule").isNull(), 1)).over(Window.partitionBy("category"))
+    return ruled.withColumn("classes", classes).select(
+        *PAIR, "rows", "category_tag", F.coalesce("rule", F.when(F.col("classes") < 2, RULE_GROUP)).alias("rule"))
 
 
-def prepare_subcategory_set(tickets: DataFrame, resolved: DataFrame,
-                            floor: int = config.SUBCATEGORY_FLOOR,
-                            org_address: str = config.ORG_ADDRESS) -> DataFrame:
-    """Rows the per-category subcategory models train on."""
-    return subcategory_rows(prepare_all(tickets, org_address), resolved, floor)
+def keep_pairs(prepared: DataFrame, rules: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """The rows of ``prepare_all`` whose pair no rule drops; pairs dropped by the rules in ``also`` stay too.
 
+    ``rules`` should be a stored table: Spark then knows its size in bytes and sends it to all tasks if it is small,
+    so that no ticket text is shuffled by category.
+    """
+    kept = rules.where(F.col("rule").isNull() | F.col("rule").isin(*also)).select(*PAIR)
+    return prepared.join(kept, list(PAIR), "left_semi").select(*prepared.columns)
 
-def subcategory_rows(prepared: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
-    """The rows of ``prepare_all`` that the subcategory models learn from."""
-    annotated = annotate_subcategory_rules(prepared, resolved, floor)
-    return annotated.where(F.col("rule").isNull()).select(*PREPARED_COLUMNS)
 
+# ---------------------------------------------------------------- records of a preparation
 
-def after_decision_drops(tickets: DataFrame, resolved: DataFrame,
-                         org_address: str = config.ORG_ADDRESS) -> DataFrame:
-    """prepare_all rows left after the TRASHBIN, DEFAULT and FLAT drops (no floor)."""
-    annotated = annotate_subcategory_rules(prepare_all(tickets, org_address), resolved, floor=0)
-    return annotated.where(F.col("rule").isNull() | (F.col("rule") == RULE_GROUP)).select(*PREPARED_COLUMNS)
+def rare_categories(rules: DataFrame) -> DataFrame:
+    """Categories that ``category_rules`` drops for having too few rows, with the rows they had left."""
+    return rules.where(F.col("rule") == RULE_RARE).groupBy("category").agg(F.sum("rows").alias("rows"))
 
 
-def support_floor(tickets: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
+def support_floor(rules: DataFrame) -> DataFrame:
     """Support per (category, subcategory) after the decision drops, and whether it meets the floor."""
-    annotated = annotate_subcategory_rules(tickets, resolved, floor)
-    survivors = annotated.where(F.col("rule").isNull() | F.col("rule").isin(RULE_FLOOR, RULE_GROUP))
-    return (
-        survivors.groupBy("category", "subcategory")
-        .agg(F.count(F.lit(1)).alias("support"))
-        .withColumn("kept", F.col("support") >= floor)
-    )
+    return rules.where(F.col("rule").isNull() | F.col("rule").isin(RULE_FLOOR, RULE_GROUP)).select(
+        *PAIR, F.col("rows").alias("support"), (~F.col("rule").eqNullSafe(RULE_FLOOR)).alias("kept"))
 
 
-def excluded_labels(tickets: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
+def excluded_labels(rules: DataFrame) -> DataFrame:
     """Per category, the sorted subcategories removed by the floor."""
-    sup = support_floor(tickets, resolved, floor)
-    return sup.groupBy("category").agg(
+    return support_floor(rules).groupBy("category").agg(
         F.array_sort(F.collect_list(F.when(~F.col("kept"), F.col("subcategory")))).alias("excluded_labels")
     )
 
 
-def trainable_groups(tickets: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
-    """Status per category: 'flat', 'trained' (2+ subcategories at the floor) or 'skipped'."""
-    annotated = annotate_subcategory_rules(tickets, resolved, floor)
-    labelled_rows = annotated.where(F.col("rule").isNull() | (F.col("rule") != RULE_LABELS))
-    present = labelled_rows.where(
-        F.col("rule").isNull() | F.col("rule").isin(RULE_FLAT, RULE_FLOOR, RULE_GROUP)
-    ).select("category").distinct()
-    flat_present = (
-        labelled_rows.join(categories_tagged(resolved, config.TAG_FLAT), "category", "left_semi")
-        .select("category").distinct()
-    )
-    flat = categories_tagged(resolved, config.TAG_FLAT).withColumn("__flat", F.lit(True))
-    sup = support_floor(tickets, resolved, floor)
-    classes = sup.where("kept").groupBy("category").agg(F.count(F.lit(1)).alias("__classes"))
-    cats = present.unionByName(flat_present).distinct()
+def trainable_groups(rules: DataFrame) -> DataFrame:
+    """Status per category: 'flat', 'trained' (2+ subcategories at the floor) or 'skipped'.
+
+    Categories of which the TRASHBIN and DEFAULT decisions leave no row are left out, unless they are FLAT.
+    """
+    is_flat = F.col("category_tag").eqNullSafe(config.TAG_FLAT)
+    supported = F.col("rule").isNull() | (F.col("rule") == RULE_GROUP)
+    decided = F.col("rule").isin(RULE_TRASHBIN, RULE_DEFAULT) & ~is_flat
     return (
-        cats.join(flat, "category", "left")
-        .join(classes, "category", "left")
-        .select(
-            "category",
-            F.when(F.col("__flat"), F.lit(0)).otherwise(F.coalesce("__classes", F.lit(0))).cast("long")
-            .alias("classes_left"),
-            F.when(F.col("__flat"), F.lit("flat"))
-            .when(F.coalesce("__classes", F.lit(0)) >= 2, F.lit("trained"))
-            .otherwise(F.lit("skipped")).alias("status"),
-        )
+        rules.where(F.col("category").isNotNull() & ~F.coalesce(decided, F.lit(False)))
+        .groupBy("category")
+        .agg(F.bool_or(is_flat).alias("flat"), F.count_if(supported).alias("classes_left"))
+        .select("category", "classes_left", F.when(F.col("flat"), "flat").when(F.col("classes_left") >= 2, "trained")
+                .otherwise("skipped").alias("status"))
     )
 
 
-def row_ledger(tickets: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
-    """Rows left and removed after each step of the subcategory preparation, in one pass."""
-    annotated = annotate_subcategory_rules(tickets, resolved, floor)
-    aggs = [F.count(F.lit(1)).alias("load")]
-    aggs += [F.count_if(F.col("rule") == r).alias(r) for r in SUBCATEGORY_RULES]
-    counts = annotated.agg(*aggs)
-    steps = [("load", "load"), ("require_labels", RULE_LABELS), ("drop_trashbin", RULE_TRASHBIN),
-             ("drop_default", RULE_DEFAULT), ("drop_flat", RULE_FLAT), ("support_floor", RULE_FLOOR),
-             ("trainable_groups", RULE_GROUP)]
-    removed_so_far = F.lit(0)
-    rows = []
-    for i, (name, rule) in enumerate(steps, start=1):
-        removed = F.lit(0).cast("long") if rule == "load" else F.col(rule)
-        removed_so_far = removed_so_far + removed
-        rows.append(F.struct(
-            F.lit(i).alias("step_no"), F.lit(name).alias("step"),
-            (F.col("load") - removed_so_far).cast("long").alias("rows_left"),
-            removed.cast("long").alias("rows_removed"),
-        ))
-    return counts.select(F.explode(F.array(*rows)).alias("s")).select("s.*")
-
-
-def filter_attribution(tickets: DataFrame, resolved: DataFrame, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
+def row_ledger(rules: DataFrame, steps: Mapping[str, str]) -> DataFrame:
+    """Rows left and removed after each step; ``steps`` maps the steps' names to their rules, in order."""
+    removed = [F.sum(F.when(F.col("rule") == rule, F.col("rows")).otherwise(0)) for rule in steps.values()]
+    counts = rules.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("load"),
+                       *[F.coalesce(c, F.lit(0)).alias(step) for step, c in zip(steps, removed)])
+    rows = [F.struct(F.lit(1).alias("step_no"), F.lit("load").alias("step"), F.col("load").alias("rows_left"),
+                     F.lit(0).cast("long").alias("rows_removed"))]
+    left = F.col("load")
+    for number, step in enumerate(steps, start=2):
+        left = left - F.col(step)
+        rows.append(F.struct(F.lit(number).alias("step_no"), F.lit(step).alias("step"), left.alias("rows_left"),
+                             F.col(step).alias("rows_removed")))
+    return counts.select(F.inline(F.array(*rows)))
+
+
+def filter_attribution(rules: DataFrame) -> DataFrame:
     """Per trimmed category: raw rows, rows charged to each rule, and rows kept."""
-    annotated = annotate_subcategory_rules(tickets, resolved, floor)
-    labelled_rows = annotated.where(F.col("rule").isNull() | (F.col("rule") != RULE_LABELS))
-    return labelled_rows.groupBy("category").agg(
-        F.count(F.lit(1)).alias("raw"),
-        F.count_if(F.col("rule") == RULE_TRASHBIN).alias("trashbin"),
-        F.count_if(F.col("rule") == RULE_DEFAULT).alias("default_pair"),
-        F.count_if(F.col("rule") == RULE_FLAT).alias("flat"),
-        F.count_if(F.col("rule") == RULE_FLOOR).alias("floor"),
-        F.count_if(F.col("rule") == RULE_GROUP).alias("group_skipped"),
-        F.count_if(F.col("rule").isNull()).alias("remaining"),
-    )
+    def rows(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
 
+    charged = [rows(F.col("rule").eqNullSafe(r)).alias(r) for r in SUBCATEGORY_STEPS.values() if r != RULE_LABELS]
+    return rules.where(F.col("category").isNotNull()).groupBy("category").agg(
+        F.sum("rows").alias("raw"), *charged, rows(F.col("rule").isNull()).alias("remaining"))
 
-def flat_rule_check(tickets: DataFrame, resolved: DataFrame) -> DataFrame:
+
+def flat_rule_check(pairs: DataFrame, resolved: DataFrame) -> DataFrame:
     """For FLAT categories: rows per recorded subcategory and whether it equals the category."""
-    prepared = require_labels(tickets)
-    return (
-        prepared.join(categories_tagged(resolved, config.TAG_FLAT), "category", "left_semi")
-        .groupBy("category", "subcategory")
-        .agg(F.count(F.lit(1)).alias("rows"))
-        .withColumn("matches_rule", F.col("subcategory") == F.col("category"))
-    )
+    return pairs.join(categories_tagged(resolved, config.TAG_FLAT), "category", "left_semi").select(
+        *PAIR, "rows", (F.col("subcategory") == F.col("category")).alias("matches_rule"))
 
 
 # Reference SQL (DuckDB, over ``tickets`` and ``label_decisions``) for the subcategory rules.

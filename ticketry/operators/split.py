@@ -4,11 +4,10 @@ Rows of a label are ordered by the MD5 of '<seed>:<row_id>' (ties by row id). Th
 each label comes from integer arithmetic on the label counts (largest remainder), so results do
 not depend on partitioning or floating point.
 
-Scale: one label may hold most rows, so ranking a whole label in one window would serialize.
-Rows are bucketed by the first hex digits of their key (an ordered range of the key space);
-bucket counts give each bucket's offset within its label. A bucket wholly inside or outside the
-quota decides its rows with a join against the small bucket table. Only the one bucket per
-label that straddles the quota is ranked with a window.
+Scale: one label may hold most rows, so ranking a whole label in one window would serialize. Rows are bucketed by the
+first hex digits of their key (an ordered range of the key space), and bucket counts tell in which bucket a label's
+quota ends. Only the rows of that bucket are ranked, to find the label's last test row. All of this reads ids and labels
+alone; the rows themselves are then split by comparing each key with the last one of its label.
 """
 
 from __future__ import annotations
@@ -21,24 +20,32 @@ from pyspark.sql import functions as F
 
 from ticketry import config
 from ticketry.functions.order import seeded_key
+from ticketry.session import materialize
 
 KEY_PREFIX = 3  # 16**3 = 4096 ordered buckets per label
 
 
-def _fraction(p: float) -> Fraction:
-    return Fraction(p).limit_denominator(10_000)
+def _fraction(p: float | Fraction) -> Fraction:
+    """``p`` as an exact fraction; parts finer than a billionth are rounded."""
+    return Fraction(str(p)).limit_denominator(1_000_000_000)
 
 
-def ceil_share(n: Column, p: float) -> Column:
-    """ceil(p * n) in exact integer arithmetic."""
-    f = _fraction(p)
-    return F.floor((n * f.numerator + (f.denominator - 1)) / f.denominator).cast("long")
+def _whole(product: Column, divisor: Column) -> Column:
+    """The whole part of product / divisor, as a long."""
+    return F.call_function("div", product, divisor)
 
 
-def floor_share(n: Column, p: float) -> Column:
+def floor_share(n: Column, p: float | Fraction) -> Column:
     """floor(p * n) in exact integer arithmetic."""
     f = _fraction(p)
-    return F.floor(n * f.numerator / f.denominator).cast("long")
+    # n is divided before it is multiplied, so that large tables do not overflow.
+    parts = F.lit(f.denominator).cast("long")
+    return _whole(n, parts) * f.numerator + _whole(F.pmod(n, parts) * f.numerator, parts)
+
+
+def ceil_share(n: Column, p: float) -> Column:
+    """ceil(p * n) in exact integer arithmetic."""
+    return n - floor_share(n, 1 - _fraction(p))
 
 
 def _keyed(df: DataFrame, id_col: str, seed: int, prefix: int) -> DataFrame:
@@ -56,8 +63,9 @@ def split_quotas(counts: DataFrame, groups: Sequence[str], label: str,
     wg = Window.partitionBy(*g) if g else Window.partitionBy(F.lit(1))
     df = counts.withColumn("__n", F.sum("n_label").over(wg))
     df = df.withColumn("__n_test", ceil_share(F.col("__n"), test_fraction))
-    df = df.withColumn("__base", F.floor(F.col("__n_test") * F.col("n_label") / F.col("__n")).cast("long"))
-    df = df.withColumn("__rem", F.pmod(F.col("__n_test") * F.col("n_label"), F.col("__n")))
+    # The product of two row counts can exceed a long.
+    product = F.col("__n_test").cast("decimal(19,0)") * F.col("n_label").cast("decimal(19,0)")
+    df = df.withColumn("__base", _whole(product, F.col("__n"))).withColumn("__rem", F.pmod(product, F.col("__n")))
     df = df.withColumn("__extra", F.col("__n_test") - F.sum("__base").over(wg))
     ranked = df.withColumn(
         "__rank", F.row_number().over(wg.orderBy(F.desc("__rem"), F.asc(label)))
@@ -78,38 +86,24 @@ def assign_split(df: DataFrame, label: str, id_col: str = "row_id", groups: Sequ
     """Add boolean ``is_test`` to ``df``: a stratified split of each (groups, label).
 
     Rows where ``eligible`` is false (it must be constant within a (groups, label)) take no
-    part in the counts and are never test rows.
+    part in the counts and are never test rows. Neither are rows without a label. Copies of one id stay together.
     """
-    g = list(groups)
-    keyed = _keyed(df, id_col, seed, prefix)
-    narrow = keyed.select(*g, label, id_col, "__key", "__bucket")
-    if eligible is not None:
-        narrow = keyed.where(eligible).select(*g, label, id_col, "__key", "__bucket")
-    counts = narrow.groupBy(*g, label).agg(F.count(F.lit(1)).alias("n_label"))
-    quotas = split_quotas(counts, g, label, test_fraction)
-    buckets = _bucket_offsets(narrow, g, label).join(quotas.select(*g, label, "quota"), [*g, label])
-    boundary = buckets.where(
-        (F.col("__offset") < F.col("quota")) & (F.col("__offset") + F.col("__cnt") > F.col("quota"))
-    )
-    w = Window.partitionBy(*g, label, "__bucket").orderBy("__key", id_col)
-    edge = (
-        narrow.join(boundary.select(*g, label, "__bucket", "__offset", "quota"), [*g, label, "__bucket"])
-        .withColumn("__pos", F.col("__offset") + F.row_number().over(w))
-        .select(*[F.col(c).alias(f"__edge_{c}") for c in g], F.col(id_col).alias("__edge_id"),
-                (F.col("__pos") <= F.col("quota")).alias("__edge_test"))
-    )
-    decided = F.when(F.col("__offset") + F.col("__cnt") <= F.col("quota"), F.lit(True)).when(
-        F.col("__offset") >= F.col("quota"), F.lit(False))
-    # The same id can occur in several groups, each with a split of its own.
-    same_row = F.col(id_col) == F.col("__edge_id")
-    for c in g:
-        same_row &= F.col(c).eqNullSafe(F.col(f"__edge_{c}"))
-    out = (
-        keyed.join(buckets.select(*g, label, "__bucket", "__offset", "__cnt", "quota"), [*g, label, "__bucket"], "left")
-        .join(edge, same_row, "left")
-        .withColumn("is_test", F.coalesce(decided, F.col("__edge_test"), F.lit(False)))
+    g, spark = list(groups), df.sparkSession
+    narrow = _keyed((df if eligible is None else df.where(eligible)).select(*g, label, id_col), id_col, seed, prefix)
+    buckets = _bucket_offsets(narrow, g, label)
+    quotas = split_quotas(buckets.groupBy(*g, label).agg(F.sum("__cnt").alias("n_label")), g, label, test_fraction)
+    holds_end = (F.col("__offset") < F.col("quota")) & (F.col("__offset") + F.col("__cnt") >= F.col("quota"))
+    # Stored tables have a known size: small ones are sent to all tasks, and the rows stay where they are.
+    ends = materialize(buckets.join(quotas.select(*g, label, "quota"), [*g, label]).where(holds_end).drop("__cnt"), spark, "split-ends")
+    position = F.col("__offset") + F.row_number().over(Window.partitionBy(*g, label, "__bucket").orderBy("__key", id_col))
+    last = (
+        narrow.join(ends, [*g, label, "__bucket"]).withColumn("__position", position)
+        .where(F.col("__position") == F.col("quota"))
+        .select(*g, label, F.struct("__key", id_col).alias("__last"))
     )
-    return out.drop("__key", "__bucket", "__offset", "__cnt", "quota", "__edge_id", "__edge_test", *[f"__edge_{c}" for c in g])
+    is_test = F.struct(seeded_key(F.col(id_col), seed).alias("__key"), id_col) <= F.col("__last")
+    return df.join(materialize(last, spark, "split-last"), [*g, label], "left").select(
+        *df.columns, F.coalesce(is_test, F.lit(False)).alias("is_test"))
 
 
 def stratified_split(df: DataFrame, label: str, id_col: str = "row_id", groups: Sequence[str] = (),
@@ -169,7 +163,7 @@ def split_with_singletons(df: DataFrame, group: str = "category", label: str = "
     )
     info = classes.join(per_group, group, "left").select(
         group, label, "__n_label", train_only.alias("train_only"))
-    marked = df.join(info, [group, label])
+    marked = df.join(materialize(info, df.sparkSession, "split-classes"), [group, label])
     eligible = (~F.col("train_only")) & (F.col("__n_label") >= 2)
     return assign_split(marked, label, id_col, [group], seed, test_fraction, eligible=eligible).drop("__n_label")
 

@@ -74,8 +74,14 @@ def _report(spark: SparkSession, df: DataFrame, name: str, out_dir: str | None)
 
 def ingest_ticket_export(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                          null_markers: tuple[str, ...] = ()) -> DataFrame:
-    """Read the export into the typed ticket table and write it; returns the written table."""
-    df = read_ticket_export(spark, table_path(data_dir, "tickets"), null_markers=null_markers)
+    """Read the export, ``tickets.parquet`` or else ``tickets.csv``, into the typed ticket table and write it.
+
+    Either can be one file or a folder of files. Returns the written table.
+    """
+    export = table_path(data_dir, "tickets")
+    if path_status(spark, export) is None:
+        export = os.path.join(data_dir, "tickets.csv")
+    df = read_ticket_export(spark, export, null_markers=null_markers)
     path = os.path.join(_out(spark, out_dir, "ingest"), "tickets.parquet")
     df.write.mode("error").parquet(path)
     return spark.read.parquet(path)
@@ -123,40 +129,81 @@ def label_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 # ---------------------------------------------------------------- preparation
 
-def prepare_all_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+def _labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare.prepare_all(tickets(spark, data_dir))
 
 
-def prepare_service_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.prepare_service_set(tickets(spark, data_dir))
+def _service_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.drop_noise_labels(_labelled_rows(spark, data_dir))
+
+
+def _category_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _staged(prepare.category_rules(_pairs(spark, data_dir), resolved(spark, data_dir)), "category-rules")
+
+
+def _subcategory_rules(spark: SparkSession, data_dir: str, floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
+    return _staged(prepare.subcategory_rules(_pairs(spark, data_dir), resolved(spark, data_dir), floor), "subcategory-rules")
+
+
+def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return prepare.label_pairs(tickets(spark, data_dir))
 
 
-def prepare_category_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.prepare_category_set(tickets(spark, data_dir), resolved(spark, data_dir))
+def _write_records(out: str, **records: DataFrame) -> None:
+    """Write what a preparation did, one report each, and log where it is."""
+    for name, record in records.items():
+        write_report(record, os.path.join(out, name))
+    logging.getLogger(__name__).info("records of the preparation (%s): %s", ", ".join(records), out)
 
 
-def prepare_subcategory_set(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.prepare_subcategory_set(tickets(spark, data_dir), resolved(spark, data_dir))
+def prepare_all_tickets(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Labelled tickets with their cleaned text; writes the row ledger."""
+    rules = prepare.service_rules(_pairs(spark, data_dir))
+    _write_records(_out(spark, out_dir, "all-tickets"), row_ledger=prepare.row_ledger(rules, prepare.LABELLED_STEPS))
+    return _labelled_rows(spark, data_dir)
+
+
+def prepare_service_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows for the service model, without noise labels; writes the row ledger."""
+    rules = prepare.service_rules(_pairs(spark, data_dir))
+    _write_records(_out(spark, out_dir, "service-set"), row_ledger=prepare.row_ledger(rules, prepare.SERVICE_STEPS))
+    return _service_rows(spark, data_dir)
+
+
+def prepare_category_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows for the category model; writes the row ledger and the categories dropped for having too few rows."""
+    rules = _category_rules(spark, data_dir)
+    _write_records(_out(spark, out_dir, "category-set"), row_ledger=prepare.row_ledger(rules, prepare.CATEGORY_STEPS),
+                   rare_categories=prepare.rare_categories(rules))
+    return prepare.keep_pairs(_labelled_rows(spark, data_dir), rules)
+
+
+def prepare_subcategory_set(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rows for the subcategory models; writes the row ledger, the labels under the floor and each category's status."""
+    rules = _subcategory_rules(spark, data_dir)
+    _write_records(_out(spark, out_dir, "subcategory-set"), row_ledger=prepare.row_ledger(rules, prepare.SUBCATEGORY_STEPS),
+                   excluded_labels=prepare.excluded_labels(rules), group_status=prepare.trainable_groups(rules))
+    return prepare.keep_pairs(_labelled_rows(spark, data_dir), rules)
 
 
 def row_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.row_ledger(tickets(spark, data_dir), resolved(spark, data_dir))
+    return prepare.row_ledger(_subcategory_rules(spark, data_dir), prepare.SUBCATEGORY_STEPS)
 
 
 def filter_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.filter_attribution(tickets(spark, data_dir), resolved(spark, data_dir))
+    return prepare.filter_attribution(_subcategory_rules(spark, data_dir))
 
 
 def support_floor(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.support_floor(tickets(spark, data_dir), resolved(spark, data_dir))
+    return prepare.support_floor(_subcategory_rules(spark, data_dir))
 
 
 def trainable_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.trainable_groups(tickets(spark, data_dir), resolved(spark, data_dir))
+    return prepare.trainable_groups(_subcategory_rules(spark, data_dir))
 
 
 def flat_rule_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare.flat_rule_check(tickets(spark, data_dir), resolved(spark, data_dir))
+    return prepare.flat_rule_check(_pairs(spark, data_dir), resolved(spark, data_dir))
 
 
 # ---------------------------------------------------------------- profiling
@@ -249,19 +296,25 @@ def combine_text_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.stratified_split(prepare_category_set(spark, data_dir), "category")
+    return split.stratified_split(_category_rows(spark, data_dir), "category")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
-    return split.stratified_folds(prepare_category_set(spark, data_dir), "category")
+    return split.stratified_folds(_category_rows(spark, data_dir), "category")
 
 
 def _after_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(prepare.after_decision_drops(tickets(spark, data_dir), resolved(spark, data_dir)), "after-drops")
+    """Rows left after the TRASHBIN, DEFAULT and FLAT decisions, whatever their support."""
+    undecided = (prepare.RULE_FLOOR, prepare.RULE_GROUP)
+    return _staged(prepare.keep_pairs(_labelled_rows(spark, data_dir), _subcategory_rules(spark, data_dir), undecided), "after-drops")
 
 
 def _category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _staged(prepare_category_set(spark, data_dir), "category-set")
+    return prepare.keep_pairs(_labelled_rows(spark, data_dir), _category_rules(spark, data_dir))
+
+
+def _stored_category_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _staged(_category_rows(spark, data_dir), "category-set")
 
 
 def _singleton_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,12 +331,12 @@ def split_with_singletons(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- features
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.term_counts(prepare_all_tickets(spark, data_dir), F.col("text"))
+    return features.term_counts(_labelled_rows(spark, data_dir), F.col("text"))
 
 
 def fit_vocabulary(spark: SparkSession, data_dir: str, field: str = "symptom",
                    cap: int = config.FIELD_VOCAB_CAPS["symptom"]) -> DataFrame:
-    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split").where(~F.col("is_test"))
+    rows = _staged(split.assign_split(_stored_category_rows(spark, data_dir), "category"), "split").where(~F.col("is_test"))
     text = features.field_columns()[field]
     counts = features.term_counts(rows, text).withColumn("field", F.lit(field))
     vocab = features.fit_vocabulary(counts, rows.select("row_id"), cap)
@@ -300,25 +353,25 @@ def tfidf_with_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def multi_field_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split")
+    rows = _staged(split.assign_split(_stored_category_rows(spark, data_dir), "category"), "split")
     feats, _ = features.multi_field_tfidf(rows, ~F.col("is_test"))
     return feats.select("row_id", "field", "term", "feature_index", "value")
 
 
 def grouped_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _staged(split.assign_split(_staged(prepare_subcategory_set(spark, data_dir), "subcategory-set"),
+    rows = _staged(split.assign_split(_staged(prepare.keep_pairs(_labelled_rows(spark, data_dir), _subcategory_rules(spark, data_dir)), "subcategory-set"),
                                       "subcategory", groups=["category"]), "split")
     feats, _ = features.multi_field_tfidf(rows, ~F.col("is_test"), groups=["category"])
     return feats.select("category", "row_id", "field", "term", "feature_index", "value")
 
 
 def encode_top_senders(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepare_all_tickets(spark, data_dir)
+    rows = _labelled_rows(spark, data_dir)
     return features.encode_top_senders(rows, rows)
 
 
 def encode_context(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepare_all_tickets(spark, data_dir)
+    rows = _labelled_rows(spark, data_dir)
     return features.encode_context(rows, rows)
 
 
@@ -342,12 +395,12 @@ def feature_checks(spark: SparkSession, data_dir: str, strict: bool = False) ->
 
 
 def sender_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split")
+    rows = _staged(split.assign_split(_stored_category_rows(spark, data_dir), "category"), "split")
     return features.sender_leakage(rows, F.col("is_test"))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.class_weights(prepare_category_set(spark, data_dir), "category")
+    return features.class_weights(_category_rows(spark, data_dir), "category")
 
 
 # ---------------------------------------------------------------- stored-model scoring
@@ -384,12 +437,12 @@ def _truth_scored(spark: SparkSession, data_dir: str, rows: DataFrame, truth: st
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    pairs = _truth_scored(spark, data_dir, prepare_all_tickets(spark, data_dir), "service", config.STAGE_SERVICE)
+    pairs = _truth_scored(spark, data_dir, _labelled_rows(spark, data_dir), "service", config.STAGE_SERVICE)
     return evaluate.metrics(pairs)
 
 
 def _category_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _truth_scored(spark, data_dir, _category_rows(spark, data_dir), "category", config.STAGE_CATEGORY)
+    return _truth_scored(spark, data_dir, _stored_category_rows(spark, data_dir), "category", config.STAGE_CATEGORY)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -405,14 +458,14 @@ def class_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def evaluate_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    svc = _truth_scored(spark, data_dir, prepare_service_set(spark, data_dir), "service", config.STAGE_SERVICE)
+    svc = _truth_scored(spark, data_dir, _service_rows(spark, data_dir), "service", config.STAGE_SERVICE)
     cat = _category_pairs(spark, data_dir)
     return (evaluate.metrics(svc).select(F.lit(config.STAGE_SERVICE).alias("stage"), "*")
             .unionByName(evaluate.metrics(cat).select(F.lit(config.STAGE_CATEGORY).alias("stage"), "*")))
 
 
 def sender_slice_metrics(spark: SparkSession, data_dir: str, gap_threshold: float = 0.05) -> DataFrame:
-    rows = _staged(split.assign_split(_category_rows(spark, data_dir), "category"), "split")
+    rows = _staged(split.assign_split(_stored_category_rows(spark, data_dir), "category"), "split")
     train = rows.where(~F.col("is_test") & F.col("sender").isNotNull())
     multi = train.groupBy("sender").agg(F.count_distinct("category").alias("__n")).where(F.col("__n") > 1) \
         .select("sender").withColumn("__multi", F.lit(True))
@@ -498,7 +551,7 @@ def score_ticket_table(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def full_path_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = prepare_all_tickets(spark, data_dir).select(
+    rows = _labelled_rows(spark, data_dir).select(
         "row_id", "subject", "symptom", "sender", F.col("service").alias("t_service"),
         F.col("category").alias("t_category"), F.col("subcategory").alias("t_subcategory"))
     scored = score_cascade(rows, models(spark, data_dir), keep=("t_service", "t_category", "t_subcategory"))
@@ -622,7 +675,7 @@ def _train_summary(summary: DataFrame, stage: str) -> DataFrame:
 
 def train_service_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold out, refit and calibrate the service SVM; writes the model tables."""
-    summary, trained = train_linear_stage(prepare_service_set(spark, data_dir), "service", config.STAGE_SERVICE)
+    summary, trained = train_linear_stage(_service_rows(spark, data_dir), "service", config.STAGE_SERVICE)
     ModelStore(spark, _out(spark, out_dir, "models")).add(trained)
     return _train_summary(summary, config.STAGE_SERVICE)
 
@@ -630,7 +683,7 @@ def train_service_model(spark: SparkSession, data_dir: str, out_dir: str | None
 def train_category_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Hold out, refit and calibrate the one-vs-rest category SVM; writes the model and confusion counts."""
     out = _out(spark, out_dir, "models")
-    summary, trained = train_linear_stage(prepare_category_set(spark, data_dir), "category", config.STAGE_CATEGORY,
+    summary, trained = train_linear_stage(_category_rows(spark, data_dir), "category", config.STAGE_CATEGORY,
                                           confusion_path=os.path.join(out, f"category_confusion-{uuid.uuid4().hex[:8]}"))
     ModelStore(spark, out).add(trained)
     return _train_summary(summary, config.STAGE_CATEGORY)
@@ -638,8 +691,8 @@ def train_category_model(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def noise_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Service SVM trained with and without the noise-label filter; held-out scores compared."""
-    filtered = prepare_service_set(spark, data_dir).withColumn("variant", F.lit("filtered"))
-    unfiltered = prepare_all_tickets(spark, data_dir).withColumn("variant", F.lit("unfiltered"))
+    filtered = _service_rows(spark, data_dir).withColumn("variant", F.lit("filtered"))
+    unfiltered = _labelled_rows(spark, data_dir).withColumn("variant", F.lit("unfiltered"))
     summary, _ = train_linear_stage(filtered.unionByName(unfiltered), "service", "ablation",
                                     group_col="variant", holdout_only=True)
     base = summary.where(F.col("model_group") == "filtered").select(F.col("holdout_macro_f1").alias("__base"))
@@ -652,7 +705,7 @@ def noise_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_subcategory_models(spark: SparkSession, data_dir: str, out_dir: str | None = None,
                              floor: int = config.SUBCATEGORY_FLOOR) -> DataFrame:
     """One calibrated SVM per trainable category after the support floor; writes models and index."""
-    index, trained = _train_subcategories(prepare_all_tickets(spark, data_dir), resolved(spark, data_dir), floor)
+    index, trained = _train_subcategories(_labelled_rows(spark, data_dir), resolved(spark, data_dir), floor)
     ModelStore(spark, _out(spark, out_dir, "models")).add(trained)
     return index
 
@@ -660,11 +713,11 @@ def train_subcategory_models(spark: SparkSession, data_dir: str, out_dir: str |
 def _train_subcategories(prepared: DataFrame, res: DataFrame, floor: int = config.SUBCATEGORY_FLOOR, holdout: bool = True) -> tuple[DataFrame, ModelSet]:
     """Summary and models of all categories that have rows left after the TRASHBIN and DEFAULT drops."""
     prepared = _staged(prepared, "subcategory-input")
-    rules = prepare.annotate_subcategory_rules(prepared, res, floor)
+    rules = _staged(prepare.subcategory_rules(prepare.label_pairs(prepared), res, floor), "subcategory-rules")
     left = rules.where(F.col("rule").isNull() | ~F.col("rule").isin(prepare.RULE_TRASHBIN, prepare.RULE_DEFAULT)).select("category").distinct()
-    status = prepare.trainable_groups(prepared, res, floor).join(left, "category", "left_semi")
-    excluded = prepare.excluded_labels(prepared, res, floor)
-    summary, trained = train_linear_stage(prepare.subcategory_rows(prepared, res, floor), "subcategory", config.STAGE_SUBCATEGORY,
+    status = prepare.trainable_groups(rules).join(left, "category", "left_semi")
+    excluded = prepare.excluded_labels(rules)
+    summary, trained = train_linear_stage(prepare.keep_pairs(prepared, rules), "subcategory", config.STAGE_SUBCATEGORY,
                                           group_col="category", holdout=holdout)
     index = _staged(status.join(excluded, "category", "left").join(
         summary.withColumnRenamed("model_group", "category"), "category", "left").select(
@@ -684,11 +737,12 @@ def retrain_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = No
     Models go to ``out_dir``, next to the held-out predictions. One row per level of the taxonomy, and one for all together.
     """
     out, res = _out(spark, out_dir, "cascade"), resolved(spark, data_dir)
-    rows = _staged(split.assign_split(_staged(prepare_all_tickets(spark, data_dir), "cascade-rows"), "category"), "cascade-split")
+    rows = _staged(split.assign_split(_staged(_labelled_rows(spark, data_dir), "cascade-rows"), "category"), "cascade-split")
     train = rows.where(~F.col("is_test")).drop("is_test")
     store = ModelStore(spark, os.path.join(out, "models"))
     store.add(train_linear_stage(prepare.drop_noise_labels(train), "service", config.STAGE_SERVICE, holdout=False)[1])
-    store.add(train_linear_stage(prepare.category_rows(train, res), "category", config.STAGE_CATEGORY, holdout=False)[1])
+    category_rules = _staged(prepare.category_rules(prepare.label_pairs(train), res), "category-rules")
+    store.add(train_linear_stage(prepare.keep_pairs(train, category_rules), "category", config.STAGE_CATEGORY, holdout=False)[1])
     store.add(_train_subcategories(train, res, holdout=False)[1])
     stored = store.load(required=(config.STAGE_SERVICE, config.STAGE_CATEGORY))
     _warn_of_missing_models(stored)
@@ -700,7 +754,7 @@ def retrain_cascade(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 def fit_platt_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sigmoid parameters mapping the stored service model's margins to probabilities."""
-    rows = prepare_service_set(spark, data_dir).withColumn("truth", F.col("service"))
+    rows = _service_rows(spark, data_dir).withColumn("truth", F.col("service"))
     scored = _scored_stage(spark, data_dir, config.STAGE_SERVICE, rows, ("truth",), calibrated=False, detail=True)
     margins = _staged(scored.select("truth", F.inline("margins")).select("label", "margin", (F.col("label") == F.col("truth")).alias("positive")), "margins")
     return fit_platt(margins, ["label"]).select("label", "rows", "platt_a", "platt_b")
