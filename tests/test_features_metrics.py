@@ -57,3 +57,12 @@ def test_calibration_bins(spark):
                                  "confidence double, correct boolean, abstained boolean")
     bins = {r["bin_order"]: r["n"] for r in evaluate.calibration_table(rows).collect()}
     assert bins == {3: 1, 5: 1}
+
+
+def test_matrices_have_a_row_for_every_ticket(spark):
+    rows = spark.createDataFrame([(n, "A", "S", None if n % 2 else "Anna", "" if n % 3 else "printer broken") for n in range(9)],
+                                 "row_id long, category string, service string, sender string, text string")
+    made = features.combined_features(rows, F.col("row_id") < 6)
+    assert features.uneven_matrices(rows, made).count() == 0
+    more = rows.unionByName(rows.limit(1))
+    assert [(r["input_rows"], r["matrix_rows"]) for r in features.uneven_matrices(more, made).collect()] == [(10, 9)]

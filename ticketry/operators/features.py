@@ -68,10 +68,11 @@ def fit_vocabulary(counts: DataFrame, rows: DataFrame, caps: Mapping[str, int] |
     training rows (groups..., id), so n counts rows without any term too. ``caps`` is one cap
     or a cap per field; ``min_df`` may be a column over the groups' row count ``__n``.
     """
-    g = list(groups)
-    stats = counts.groupBy(*g, "field", "term").agg(
-        F.sum("count").alias("term_count"), F.count(F.lit(1)).alias("doc_freq"))
-    n_rows = rows.groupBy(*g).agg(F.count(F.lit(1)).alias("__n"))
+    g, spark = list(groups), counts.sparkSession
+    # Stored, so that terms are counted once, and small tables are known to be small and need no shuffle of all terms.
+    stats = materialize(counts.groupBy(*g, "field", "term").agg(
+        F.sum("count").alias("term_count"), F.count(F.lit(1)).alias("doc_freq")), spark, "term-statistics")
+    n_rows = materialize(rows.groupBy(*g).agg(F.count(F.lit(1)).alias("__n")), spark, "group-sizes")
     stats = _join_on(stats, n_rows, g)
     stats = stats.where(F.col("doc_freq") >= min_df)
     if isinstance(caps, int):
@@ -88,7 +89,7 @@ def fit_vocabulary(counts: DataFrame, rows: DataFrame, caps: Mapping[str, int] |
     threshold = hist.groupBy(*g, "field").agg(
         F.coalesce(F.max(F.when(F.col("__at_or_above") >= F.col("__cap"), F.col("term_count"))),
                    F.lit(0)).alias("__min_count"))
-    candidates = stats.join(threshold, [*g, "field"]).where(F.col("term_count") >= F.col("__min_count"))
+    candidates = stats.join(materialize(threshold, spark, "term-thresholds"), [*g, "field"]).where(F.col("term_count") >= F.col("__min_count"))
     wr = Window.partitionBy(*g, "field").orderBy(F.desc("term_count"), F.asc("term"))
     kept = candidates.withColumn("__rank", F.row_number().over(wr)).where(F.col("__rank") <= F.col("__cap"))
     wi = Window.partitionBy(*g, "field").orderBy("term")
@@ -143,7 +144,7 @@ def multi_field_tfidf(rows: DataFrame, is_train: Column, groups: Sequence[str] =
     counts = field_term_counts(marked, fields, [*g, id_col, "__train"])
     train_counts = counts.where("__train")
     train_rows = marked.where("__train").select(*g, id_col)
-    vocab = with_field_offsets(fit_vocabulary(train_counts, train_rows, caps, g), g)
+    vocab = materialize(with_field_offsets(fit_vocabulary(train_counts, train_rows, caps, g), g), rows.sparkSession, "field-vocabulary")
     feats = tfidf(counts.drop("__train"), vocab, g, id_col, index_col="feature_index")
     return feats, vocab
 
@@ -218,11 +219,15 @@ def encode_context(fit_rows: DataFrame, apply_rows: DataFrame, columns: Sequence
 
 
 class CombinedFeatures(NamedTuple):
-    """Features per row, the vocabulary size V of each group, and what a stored model needs to make them again."""
+    """Features per row, the vocabulary size V of each group, and what a stored model needs to make them again.
+
+    ``matrix_rows`` counts the rows of each group's matrix; rows without any value other than 0 count too.
+    """
     features: DataFrame
     widths: DataFrame
     vocabulary: DataFrame
     encoders: DataFrame
+    matrix_rows: DataFrame
 
 
 def combined_features(rows: DataFrame, is_train: Column, group: str = "category",
@@ -265,7 +270,15 @@ def combined_features(rows: DataFrame, is_train: Column, group: str = "category"
                  F.col("category_code").cast("double").alias("value")),
     )).alias("__c")).select(group, id_col, "__c.feature_index", "__c.value")
     feats = text_feats.unionByName(code_feats).where(F.col("value") != 0)
-    return CombinedFeatures(feats, widths, vocab.select(group, "term", "term_index", "idf"), encoders.select(group, "field", "value", "code"))
+    return CombinedFeatures(feats, widths, vocab.select(group, "term", "term_index", "idf"), encoders.select(group, "field", "value", "code"),
+                            codes.groupBy(group).agg(F.count_distinct(id_col).alias("matrix_rows")))
+
+
+def uneven_matrices(rows: DataFrame, made: CombinedFeatures, group: str = "category") -> DataFrame:
+    """Groups whose feature matrix has not one row per input row, with both counts."""
+    expected = rows.groupBy(group).agg(F.count(F.lit(1)).alias("input_rows"))
+    both = expected.join(made.matrix_rows, group, "left").withColumn("matrix_rows", F.coalesce("matrix_rows", F.lit(0)))
+    return both.where(F.col("matrix_rows") != F.col("input_rows"))
 
 
 def feature_checks(rows: DataFrame, is_train: Column, widths: DataFrame, group: str = "category",

@@ -385,7 +385,10 @@ def combined_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_checks(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Size and width of each category's feature matrix; fails if one has not a row for every ticket."""
     rows, made = _combined(spark, data_dir)
+    for uneven in features.uneven_matrices(rows, made).limit(1).collect():
+        raise ValueError(f"the matrix of {uneven['category']!r} has {uneven['matrix_rows']} rows for {uneven['input_rows']} tickets")
     checks = features.feature_checks(rows, ~F.col("is_test"), made.widths)
     if strict:
         errors = checks.where(F.col("status") == "error").limit(1).collect()
