@@ -6,6 +6,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -49,6 +50,16 @@ def test_packed_sequences_hold_every_id_once(monkeypatch, odd_docs, vocabulary,
         assert {total for *_, total in found[row.doc_id]} == {len(expected)}
 
 
+def test_written_ids_are_read_in_small_groups(spark, vocabulary, tmp_path):
+    """Spark holds a row group in memory, so one must not grow with what a task wrote."""
+    long_text = " ".join(str(n * 7919 % 100_003) for n in range(200_000))
+    docs = spark.range(12).select(F.col("id").alias("doc_id"), F.lit(long_text).alias("text")).coalesce(1)
+    packing.write_ids(docs, vocabulary("word_bpe_49k.json"), 2, str(tmp_path / "ids"))
+    (file,) = (tmp_path / "ids").glob("*.parquet")
+    written = pq.ParquetFile(file).metadata
+    assert max(written.row_group(n).num_rows for n in range(written.num_row_groups)) < written.num_rows / 2
+
+
 def test_pieces_carry_their_own_ids(odd_docs, no_docs, vocabulary):
     sequences = packing.pack(odd_docs, vocabulary("word_bpe_49k.json"), end_id=2, length=16)
     pieces = packing.pieces_of(sequences).collect()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ticketry.llm.token_files import WordEncoder
-from ticketry.llm.words import small_batches, texts_of
+from ticketry.llm.words import LARGE_ROWS, small_batches, texts_of
 from ticketry.session import new_run_dir
 
 #: Ids in one written row; longer documents go on in the next row.
@@ -71,7 +71,7 @@ def write_ids(docs: DataFrame, tokenizer_file: str, end_id: int, path: str) -> N
 
     arrays = [(name, pa.list_(pa.int64())) for name in _PIECES]
     schema = pa.schema([("shard", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()), *arrays, ("ids", pa.binary())])
-    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _CHUNKS).write.option("compression", "zstd").parquet(path)
+    docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, _CHUNKS).write.options(compression="zstd", **LARGE_ROWS).parquet(path)
 
 
 def window_edges(total: int, length: int) -> np.ndarray:

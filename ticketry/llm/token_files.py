@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from ticketry.llm.words import MARKS, WordTable, small_batches, texts_of
+from ticketry.llm.words import LARGE_ROWS, MARKS, WordTable, small_batches, texts_of
 from ticketry.session import new_run_dir
 
 BLOCK = 128
@@ -167,7 +167,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, path: s
     schema = pa.schema([("shard", pa.int32()), ("chunk", pa.int32()), ("first_id", pa.int64()), ("n_ids", pa.int64()),
                         ("doc_ids", pa.list_(pa.int64())), ("doc_sizes", pa.list_(pa.int64())), ("ids", pa.binary())])
     in_order = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    in_order.mapInArrow(run, _CHUNKS).write.option("compression", "none").parquet(path)
+    in_order.mapInArrow(run, _CHUNKS).write.options(compression="none", **LARGE_ROWS).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:

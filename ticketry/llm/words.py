@@ -22,6 +22,9 @@ PIECE = regex.compile(
 _SPACED = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
+#: Parquet options for rows of about a megabyte. Spark reads up to 4,096 rows of a row group at once, so groups must be small.
+LARGE_ROWS = {"parquet.block.size": str(4 << 20), "parquet.page.size.row.check.min": "4", "parquet.page.size.row.check.max": "4"}
+
 #: Marks that end a sentence or clause. After a letter or digit they begin a piece of their own.
 MARKS = ".,;:!?"
 
