@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from ticketry.functions.text import clean_text, combine_text
@@ -53,3 +55,11 @@ def test_term_count_laws(spark):
     uni = sum(v for (rid, term), v in counts.items() if rid == 1 and " " not in term)
     bi = sum(v for (rid, term), v in counts.items() if rid == 1 and " " in term)
     assert (uni, bi) == (4, 3)
+
+
+def test_long_words_are_cleaned_in_linear_time(spark):
+    """A made-up attachment without spaces: a mail address must not be looked for from each of its characters."""
+    df = spark.createDataFrame([("x" * 300_000 + " a@b.cd-e@f.gh",)], "t string")
+    begin = time.monotonic()
+    assert df.select(clean_text(F.col("t")).alias("c")).first()["c"] == "x" * 300_000 + " __email__ __email__"
+    assert time.monotonic() - begin < 15
