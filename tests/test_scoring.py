@@ -7,6 +7,7 @@ from collections import Counter
 import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -108,3 +109,24 @@ def test_a_slightly_higher_margin_wins_and_ties_go_to_the_smaller_label():
     fields = {"subject": (np.array([0, 1]), ["printer", "unknown"], np.array([1, 1]))}
     assert [score["label"] for score in scoring.score_group(model, fields, 2, detail=False).to_pylist()] == ["b", "a"]
     assert not scoring.score_group(None, fields, 2, detail=True).to_pylist()[0]["has_model"]
+
+
+def test_tickets_keep_their_order_when_scored_by_group_and_in_parts(monkeypatch):
+    monkeypatch.setattr(scoring, "SCORED_AT_ONCE", 2)
+    groups = pa.array(["b", "a", None, "b", "a", "b", "b"])
+    numbers, parts = pa.array(range(7)), []
+
+    def score(group, own):
+        parts.append(len(own))
+        return pa.array([f"{group}{n}" for n in own.to_pylist()])
+
+    found = scoring._by_group(groups, [numbers], pa.string(), score)
+    assert found.to_pylist() == ["b0", "a1", "None2", "b3", "a4", "b5", "b6"]
+    assert max(parts) == 2
+
+
+@pytest.mark.parametrize("report", [jobs.classification_report, jobs.evaluate_true_routed])
+def test_reports_do_not_score_again(spark, sf001, report):
+    """The parts of a report read stored scores: none of them scores the tickets once more."""
+    plan = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "regexp" not in plan
