@@ -98,3 +98,9 @@ def test_words_ending_in_composed_letters_equal_the_library(vocabulary):
     texts = ["\u0130! a.", "\u0958, \ufb1d?", "\u03a3\u0391\u03a3.", "Don't! DON'T.", "$$$, 12. <|endoftext|>, x", "e\u0301. \x1c.", ""]
     for text, ids in zip(texts, token_files.WordEncoder(path).encode(texts)):
         assert ids.tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_reading_token_files_does_not_shuffle_ids(odd_docs, vocabulary):
+    back = token_files.packed_corpus(odd_docs, vocabulary("word_bpe_49k.json"), end_id=2)
+    plan = back._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan

@@ -57,7 +57,7 @@ def pack(ids: np.ndarray, percentile: float = 90.0) -> bytes:
     packed = np.zeros(int(sizes.sum()), np.uint8)
     for w in np.unique(width[width > 0]).tolist():
         own = np.flatnonzero(width == w)
-        bits = (rest[own][:, :, None] >> np.arange(w)[::-1] & 1).astype(np.uint8)
+        bits = np.unpackbits(rest[own].astype(">u4").view(np.uint8).reshape(len(own), BLOCK, 4), axis=2)[:, :, 32 - w:]
         packed[starts[own][:, None] + np.arange(w * BLOCK // 8)] = np.packbits(bits.reshape(len(own), -1), axis=1)
     return b"".join([
         _HEAD.pack(b"PFR1", len(ids), n_blocks, len(positions)), lowest.astype("<u4").tobytes(), width.tobytes(),
@@ -82,8 +82,9 @@ def unpack(chunk: bytes, first_block: int = 0, last_block: int | None = None) ->
     for w in np.unique(width[first_block:end]).tolist():
         own = first_block + np.flatnonzero(width[first_block:end] == w)
         if w:
-            bits = np.unpackbits(packed[starts[own][:, None] + np.arange(w * BLOCK // 8)], axis=1)
-            values[own - first_block] = bits.reshape(len(own), BLOCK, w).astype(np.float64) @ 2.0 ** np.arange(w)[::-1]
+            bits = np.zeros((len(own), BLOCK, 32), np.uint8)
+            bits[:, :, 32 - w:] = np.unpackbits(packed[starts[own][:, None] + np.arange(w * BLOCK // 8)], axis=1).reshape(len(own), BLOCK, w)
+            values[own - first_block] = np.packbits(bits, axis=2).view(">u4")[:, :, 0]
     inside = (positions >= first_block * BLOCK) & (positions < end * BLOCK)
     values.reshape(-1)[positions[inside].astype(np.int64) - first_block * BLOCK] = exceptions[inside]
     values += lowest[first_block:end, None]
@@ -190,7 +191,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     "doc_id": row.doc_ids, "start": row.shard_start + row.first_id + ends - row.doc_sizes,
                     "n_tokens": row.doc_sizes, "ids": [x.tobytes() for x in np.split(ids, ends[:-1])]})
 
-    return files.join(starts, "shard").mapInPandas(run, "doc_id long, start long, n_tokens long, ids binary")
+    # Sent to the files, whose ids would otherwise be shuffled.
+    return files.join(F.broadcast(starts), "shard").mapInPandas(run, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def packed_corpus(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
