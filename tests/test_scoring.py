@@ -130,3 +130,9 @@ def test_reports_do_not_score_again(spark, sf001, report):
     """The parts of a report read stored scores: none of them scores the tickets once more."""
     plan = report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "regexp" not in plan
+
+
+def test_terms_are_found_by_their_words():
+    lookup = scoring._TermLookup(["new printer", "printer", "printer new", "vpn"])
+    owners, found = lookup.find(pa.array([["new", "printer", "new"], None, ["vpn", "cable", "printer"], ["new"]]))
+    assert sorted(zip(owners.tolist(), found.tolist())) == [(0, 0), (0, 1), (0, 2), (2, 1), (2, 3)]
