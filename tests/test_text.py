@@ -2,7 +2,7 @@ import time
 
 from pyspark.sql import functions as F
 
-from ticketry.functions.text import clean_text, combine_text
+from ticketry.functions.text import clean_text, cleaning_rules, combine_text, without_boilerplate
 from ticketry.operators.features import term_counts
 
 
@@ -63,3 +63,18 @@ def test_long_words_are_cleaned_in_linear_time(spark):
     begin = time.monotonic()
     assert df.select(clean_text(F.col("t")).alias("c")).first()["c"] == "x" * 300_000 + " __email__ __email__"
     assert time.monotonic() - begin < 15
+
+
+def test_rules_are_skipped_only_on_texts_that_they_cannot_change(spark):
+    """Made-up texts with letters that regexes take for i, s and k regardless of case."""
+    texts = ["D\u0131SCLAIMER x\ny", "di\u017fclaimer z\nq", "TH\u0130\u017f message \u0131s x\nq", "BEG\u0131N:vCalendar a END:VCALENDAR b", "[C\u0130D:x]y",
+             "HTTP\u017f://a b", "Mob\u0131le: 123 456 789 0 x", "WWW.Example-Corp.te\u017ft/x y\nz", "Fax 123 4567\nok", "nothing to remove"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    plain, skipped = F.col("t"), []
+    for pattern, replacement, signs in cleaning_rules():
+        plain = F.regexp_replace(plain, pattern, replacement)
+        skipped += signs
+    assert len(skipped) > 7 and all(skipped)
+    rows = df.select(plain.alias("plain"), without_boilerplate(F.col("t")).alias("cleaned")).collect()
+    assert [r["cleaned"] for r in rows] == [r["plain"] for r in rows]
+    assert [r["cleaned"] for r in rows][:-1] != texts[:-1] and rows[-1]["cleaned"] == texts[-1]
